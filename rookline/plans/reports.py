@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rookline.operators import analytics, codec_tables, datasets, scan
+from rookline.operators import analytics, codec_tables, datasets, quality, sampling, scan
 from rookline.sources.tables import read_table
 
 
@@ -161,3 +161,33 @@ def dataset_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_audit(spark: SparkSession, folder: str) -> DataFrame:
     return datasets.dataset_audit(_datasets(spark, folder), _games(spark, folder))
+
+
+# Landing-area checks -----------------------------------------------------------
+
+def archive_ingest_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.archive_ingest_stats(_lines(spark, folder), _datasets(spark, folder))
+
+
+def ingest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.ingest_quality_report(_lines(spark, folder))
+
+
+def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_records(scan.scan_records(_lines(spark, folder)))
+
+
+# Samples -----------------------------------------------------------------------
+
+UNIFORM_SAMPLE_SIZE = 1000
+PER_DATASET_SAMPLE_SIZE = 100
+
+
+def uniform_sample(spark: SparkSession, folder: str, k: int = UNIFORM_SAMPLE_SIZE,
+                   seed: int = sampling.DEFAULT_SEED) -> DataFrame:
+    return sampling.uniform_sample(_games(spark, folder), k, seed, identity=["id"])
+
+
+def sample_per_dataset(spark: SparkSession, folder: str, k: int = PER_DATASET_SAMPLE_SIZE,
+                       seed: int = sampling.DEFAULT_SEED) -> DataFrame:
+    return sampling.sample_per_group(_games(spark, folder), "dataset_id", k, seed, identity=["id"])

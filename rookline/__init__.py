@@ -8,3 +8,21 @@ job over DataFrames; nothing passes whole through the Spark driver.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Send this package's code with Python tasks by value.
+
+    Executors then run the library's Arrow-batch functions without the
+    package being installed on them.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

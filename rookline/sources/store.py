@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rookline.sources import fs
+from rookline.sources import versions
 from rookline.sources.tables import DATASETS_SCHEMA, GAMES_SCHEMA
 
 MANIFEST_SCHEMA = T.StructType([
@@ -41,9 +41,6 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("dataset_id", T.IntegerType()),
 ])
 
-_VERSION = "v="
-_SUCCESS = "_SUCCESS"
-
 
 class GameStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -51,33 +48,17 @@ class GameStore:
         self.root = root.rstrip("/")
 
     # -- versions -------------------------------------------------------------
-    def _versions(self, table: str) -> list[int]:
-        base = f"{self.root}/{table}"
-        out = []
-        for name in fs.list_names(self.spark, base):
-            if name.startswith(_VERSION) and fs.exists(self.spark, f"{base}/{name}/{_SUCCESS}"):
-                out.append(int(name[len(_VERSION):]))
-        return sorted(out)
-
     def _latest(self, table: str) -> int | None:
-        versions = self._versions(table)
-        return versions[-1] if versions else None
-
-    def _version_path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/{_VERSION}{version:08d}"
+        return versions.latest(self.spark, f"{self.root}/{table}")
 
     def _write_version(self, table: str, df: DataFrame, schema: T.StructType) -> int:
-        latest = self._latest(table)
-        version = 1 if latest is None else latest + 1
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
-            .coalesce(1).write.mode("errorifexists").parquet(self._version_path(table, version))
-        return version
+        return versions.write_next(self.spark, f"{self.root}/{table}", df, schema)
 
     def _read_version(self, table: str, schema: T.StructType) -> DataFrame:
-        latest = self._latest(table)
-        if latest is None:
+        df = versions.read_latest(self.spark, f"{self.root}/{table}", schema)
+        if df is None:
             raise FileNotFoundError(f"store at {self.root} has no {table}; open it first")
-        return self.spark.read.schema(schema).parquet(self._version_path(table, latest))
+        return df
 
     # -- opening ----------------------------------------------------------------
     def open(self) -> "GameStore":

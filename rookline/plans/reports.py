@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rookline.operators import analytics, codec_tables, datasets, quality, sampling, scan
+from rookline.operators import analytics, approx, codec_tables, datasets, quality, sampling, scan
 from rookline.sources.tables import read_table
 
 
@@ -191,3 +191,17 @@ def uniform_sample(spark: SparkSession, folder: str, k: int = UNIFORM_SAMPLE_SIZ
 def sample_per_dataset(spark: SparkSession, folder: str, k: int = PER_DATASET_SAMPLE_SIZE,
                        seed: int = sampling.DEFAULT_SEED) -> DataFrame:
     return sampling.sample_per_group(_games(spark, folder), "dataset_id", k, seed, identity=["id"])
+
+
+# Approximate summaries -----------------------------------------------------------
+
+def approx_opening_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.heavy_openings(_games(spark, folder))
+
+
+def approx_distinct_openings(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.distinct_openings(_games(spark, folder))
+
+
+def approx_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.rating_quantiles(_games(spark, folder))

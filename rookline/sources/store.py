@@ -155,20 +155,26 @@ class GameStore:
         top = self.games().agg(F.max("id")).first()[0]
         return 1 if top is None else int(top) + 1
 
-    def append_games(self, games: DataFrame, dataset_ids: list[int | None]) -> str:
+    def append_games(self, games: DataFrame, dataset_ids: list[int | None], tag: str | None = None) -> str:
         """Append games (with ``dataset_id`` set) as a new batch; returns its path.
 
         Rows get new ids unique in the store; nothing is deduplicated.
-        ``dataset_ids`` lists the ids the batch may contain.
+        ``dataset_ids`` lists the ids the batch may contain; ``tag`` names
+        the batch so that a repeated job can see it was already appended.
         """
         base = self.next_game_id()
-        path = f"{self.root}/games/b={uuid.uuid4().hex}"
+        name = f"{tag}-{uuid.uuid4().hex}" if tag else uuid.uuid4().hex
+        path = f"{self.root}/games/b={name}"
         with_ids = games.withColumn("id", F.lit(base) + F.monotonically_increasing_id())
         with_ids.select(*[F.col(f.name).cast(f.dataType) for f in GAMES_SCHEMA.fields]) \
             .write.mode("errorifexists").partitionBy("dataset_id").parquet(path)
         self._add_entries(path, dataset_ids)
         return path
 
+    def has_batch(self, tag: str) -> bool:
+        marker = f"/games/b={tag}-"
+        return any(marker in p for p, _ in self.manifest())
+
     def attach_games(self, path: str) -> None:
         """Make an existing Parquet games table part of the store, without a copy."""
         ids = [r[0] for r in self.spark.read.schema(GAMES_SCHEMA).parquet(path)

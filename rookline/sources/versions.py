@@ -34,10 +34,18 @@ def version_path(base: str, version: int) -> str:
     return f"{base}/{_PREFIX}{version:08d}"
 
 
+def _highest_started(spark: SparkSession, base: str) -> int:
+    numbers = [int(n[len(_PREFIX):]) for n in fs.list_names(spark, base) if n.startswith(_PREFIX)]
+    return max(numbers, default=0)
+
+
 def write_next(spark: SparkSession, base: str, df: DataFrame, schema: T.StructType) -> int:
-    """Write ``df`` (cast to ``schema``) as the next version of ``base``."""
-    current = latest(spark, base)
-    version = 1 if current is None else current + 1
+    """Write ``df`` (cast to ``schema``) as the next version of ``base``.
+
+    The number follows every version folder ever started, so a write that
+    stopped midway is never reused or overwritten.
+    """
+    version = _highest_started(spark, base) + 1
     df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
         .coalesce(1).write.mode("errorifexists").parquet(version_path(base, version))
     return version

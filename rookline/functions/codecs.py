@@ -26,7 +26,9 @@ SPEED_CLASSES = [(30, "UltraBullet"), (180, "Bullet"), (600, "Blitz"), (1800, "R
 SPEED_TOP = "Classical"
 SPEED_UNKNOWN = "Unknown"
 
-_WS_EDGES = r"^\s+|\s+$"
+# White space as regular expressions' \s understand it: space, tab, line
+# feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
@@ -35,8 +37,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove surrounding white space of any kind (``trim`` strips spaces only)."""
-    return F.regexp_replace(_col(c), _WS_EDGES, "")
+    """Remove surrounding white space of any kind (plain ``trim`` strips spaces only)."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def integer_text(c: Column | str) -> Column:

@@ -40,7 +40,10 @@ ARCHIVE_SUFFIX = r"\.pgn\.zst$"
 # Placeholder for a line that can neither end a header block nor be a kept tag.
 OTHER_LINE = "~"
 
-_KEPT_TAG_LINE = "^\\[(" + "|".join(KEPT_TAGS) + ") \".*\"\\]$"
+# A kept-tag line once surrounding white space is set aside; anchored at the
+# start, so move lines fail on their first character.
+_KEPT_TAG_LINE = "^\\s*\\[(" + "|".join(KEPT_TAGS) + ") \".*\"\\]\\s*$"
+_BLANK_LINE = "^\\s*$"
 
 
 def dataset_name(archive: Column | str) -> Column:
@@ -51,7 +54,8 @@ def dataset_name(archive: Column | str) -> Column:
 
 def clean_lines(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Drop a trailing carriage return, flag record starts and assign blocks."""
-    line = F.regexp_replace(F.col("line"), "\r\\z", "")
+    raw = F.col("line")
+    line = F.when(raw.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(raw)
     return lines.select(
         "archive", "line_no", line.alias("line"),
     ).withColumn("is_start", F.col("line").startswith(RECORD_START)) \
@@ -66,8 +70,7 @@ def header_view(lines: DataFrame) -> DataFrame:
     boundaries, emptiness and header blocks are unchanged, but the moves,
     the bulk of the bytes, never reach a shuffle.
     """
-    stripped = codecs.strip_ws(F.col("line"))
-    keep = stripped.rlike(_KEPT_TAG_LINE) | (stripped == "")
+    keep = F.col("line").rlike(_KEPT_TAG_LINE) | F.col("line").rlike(_BLANK_LINE)
     return lines.withColumn("line", F.when(keep, F.col("line")).otherwise(F.lit(OTHER_LINE)))
 
 
@@ -83,12 +86,16 @@ def _assign_records(lines: DataFrame) -> DataFrame:
     blocks = blocks.select("archive", "block", "last_start",
                            F.max("last_start").over(earlier).alias("carry"))
 
-    # One shuffle of the lines: copies dropped and starts scanned per block.
-    by_block = lines.repartition("archive", "block") \
-        .dropDuplicates(["archive", "block", "line_no"])
-    upto_here = Window.partitionBy("archive", "block").orderBy("line_no") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    by_block = by_block.withColumn("start_in_block", F.max(start_pos).over(upto_here))
+    # One shuffle of the lines, then one sort per block: the window finds the
+    # latest start at or before each line, and a redelivered copy (same
+    # archive and line number, same text) is the row right after its twin.
+    in_block = Window.partitionBy("archive", "block").orderBy("line_no")
+    upto_here = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_block = lines.repartition("archive", "block").select(
+        "*",
+        F.max(start_pos).over(upto_here).alias("start_in_block"),
+        F.lag("line_no").over(in_block).alias("_prev"),
+    ).where(F.col("_prev").isNull() | (F.col("_prev") != F.col("line_no"))).drop("_prev")
 
     joined = by_block.join(blocks, ["archive", "block"], "left")
     tail = F.col("start_in_block").isNull()

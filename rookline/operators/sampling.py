@@ -25,11 +25,38 @@ def sample_key(seed: int, *identity: str):
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in identity])
 
 
+# Above this size a sample is not kept in per-task top-k buffers; the key
+# range holding the k smallest keys is found from bucket counts instead.
+TOP_K_BUFFER = 100_000
+KEY_BUCKET_BITS = 20
+
+
 def uniform_sample(df: DataFrame, k: int, seed: int = DEFAULT_SEED, identity: list[str] | None = None) -> DataFrame:
     """``min(k, n)`` rows chosen uniformly; ``identity`` columns name a row (default: all)."""
     identity = identity or df.columns
     key = sample_key(seed, *identity)
-    return df.orderBy(key, *identity).limit(k)
+    if k <= TOP_K_BUFFER:
+        return df.orderBy(key, *identity).limit(k)
+    return _smallest_keys(df, k, key, identity)
+
+
+def _smallest_keys(df: DataFrame, k: int, key, identity: list[str]) -> DataFrame:
+    """The ``k`` rows with the smallest keys, without a k-sized buffer in any task.
+
+    Rows are counted per key-prefix bucket (a small table); the bucket where
+    the running count passes ``k`` is the only one whose rows are ordered.
+    """
+    keyed = df.withColumn("_key", key).withColumn("_bucket", F.shiftright("_key", 64 - KEY_BUCKET_BITS))
+    counts = keyed.groupBy("_bucket").agg(F.count("*").alias("n"))
+    upto = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    edge = counts.withColumn("cum", F.sum("n").over(upto)) \
+        .where((F.col("cum") - F.col("n") < k) & (F.col("cum") >= k)) \
+        .select("_bucket", (F.lit(k) - (F.col("cum") - F.col("n"))).alias("need")).first()
+    if edge is None:
+        return df
+    below = keyed.where(F.col("_bucket") < edge["_bucket"])
+    at = keyed.where(F.col("_bucket") == edge["_bucket"]).orderBy("_key", *identity).limit(int(edge["need"]))
+    return below.unionByName(at).drop("_key", "_bucket")
 
 
 def sample_per_group(df: DataFrame, group: str, k: int, seed: int = DEFAULT_SEED,

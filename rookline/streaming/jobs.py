@@ -84,6 +84,7 @@ PROGRESS_SCHEMA = T.StructType([
     T.StructField("done_before", T.LongType()),  # records starting before this line are ingested
     T.StructField("dataset_id", T.IntegerType()),  # NULL: archive skipped
     T.StructField("last_batch", T.LongType()),
+    T.StructField("dirty", T.BooleanType()),  # a line arrived inside an already ingested range
 ])
 META_SCHEMA = T.StructType([T.StructField("start_max_id", T.IntegerType())])
 STAGED_SCHEMA = T.StructType(PGN_LINES_SCHEMA.fields + [T.StructField("batch", T.LongType()),
@@ -98,7 +99,9 @@ class LineIngest:
     Each micro-batch's lines are staged under ``work/lines/batch=<id>``.
     Per archive, a progress table records the line before which every
     record has been ingested; the records between that line and the latest
-    start seen are complete and are appended as one tagged game batch.
+    start seen are complete and are appended as one tagged game batch. A
+    new line below an archive's ingested range (lines out of order) marks
+    the archive for one whole re-read when the stream ends.
     Replaying a batch after a restart finds its staged lines, its game
     batch and its progress row already written and repeats none of them.
     Archives whose dataset was registered before the stream began are
@@ -148,29 +151,57 @@ class LineIngest:
             batch.select(*PGN_LINES_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(f"{folder}/{attempt}")
             done = [attempt]
         staged = self.spark.read.schema(PGN_LINES_SCHEMA).parquet(f"{folder}/{done[0]}")
-        archives = sorted(r[0] for r in staged.select("archive").distinct().collect())
-        self._advance(archives, batch_id)
-
-    def _advance(self, archives: list[str], batch_id: int) -> None:
+        self._advance(staged, batch_id)
+
+    def _late_archives(self, staged: DataFrame, batch_id: int, done: dict[str, int | None]) -> set[str]:
+        """Archives that received a new line below their ingested range in this batch."""
+        bounds = [(a, lo) for a, lo in done.items() if lo is not None]
+        if not bounds:
+            return set()
+        cond = F.lit(False)
+        for a, lo in bounds:
+            cond = cond | ((F.col("archive") == a) & (F.col("line_no") < lo))
+        late = staged.where(cond).select("archive", "line_no").distinct()
+        earlier = self.staged_lines().where(F.col("batch") != batch_id).select("archive", "line_no")
+        fresh = late.join(earlier, ["archive", "line_no"], "left_anti")
+        return {r[0] for r in fresh.select("archive").distinct().collect()}
+
+    def _advance(self, staged: DataFrame | None, batch_id: int) -> None:
         final = batch_id == FINAL_BATCH
         rows = self.progress().collect()
         if rows and max(r["last_batch"] for r in rows) >= batch_id:
             return  # applied before a restart
         done = {r["archive"]: r["done_before"] for r in rows}
         known = {r["archive"]: r["dataset_id"] for r in rows}
+        dirty = {r["archive"] for r in rows if r["dirty"]}
+        every = self.staged_lines().drop("batch", "attempt")
+        if final:
+            archives = sorted(r[0] for r in every.select("archive").distinct().collect())
+        else:
+            archives = sorted(r[0] for r in staged.select("archive").distinct().collect())
+            dirty |= self._late_archives(staged, batch_id, done)
         ids = self._ids(archives, known)
-        lines = self.staged_lines().where(F.col("archive").isin(archives)).drop("batch", "attempt")
+        lines = every.where(F.col("archive").isin(archives))
         frontier = {r["archive"]: r["frontier"] for r in
                     lines.where(F.col("line").startswith(scan.RECORD_START))
                     .groupBy("archive").agg(F.max("line_no").alias("frontier")).collect()}
-        upper = {a: (ALL_LINES if final else frontier.get(a)) for a in archives if ids.get(a) is not None}
-        upper = {a: hi for a, hi in upper.items() if hi is not None}
-        tag = f"stream-{batch_id}"
+        live = [a for a in archives if ids.get(a) is not None]
+        if final:
+            upper = {a: ALL_LINES for a in live}
+            rebuild = sorted(a for a in live if a in dirty)
+        else:
+            upper = {a: frontier[a] for a in live if a in frontier and a not in dirty}
+            rebuild = []
+        tag = f"stream-{'final' if final else batch_id}"
         if upper and not self.store.has_batch(tag):
+            if rebuild:
+                # Lines arrived out of order: replace what was ingested so far
+                # with the archive read whole.
+                self.store.drop_games([ids[a] for a in rebuild])
             cond = F.lit(False)
             for a, hi in upper.items():
                 c = (F.col("archive") == a) & (F.col("line_no") < hi)
-                if done.get(a) is not None:
+                if done.get(a) is not None and a not in rebuild:
                     c = c & (F.col("line_no") >= done[a])
                 cond = cond | c
             games = scan.encoded_games(lines.where(cond))
@@ -180,16 +211,20 @@ class LineIngest:
             self.store.append_games(tagged, sorted({ids[a] for a in upper}), tag=tag)
         for a, hi in upper.items():
             done[a] = max(hi, done.get(a) or hi)
-        table = [(a, done.get(a), ids.get(a, known.get(a)), batch_id)
+        table = [(a, done.get(a), ids.get(a, known.get(a)), batch_id, a in dirty)
                  for a in sorted(set(done) | set(ids) | set(known))]
         versions.write_next(self.spark, f"{self.work}/progress",
                             self.spark.createDataFrame(table, PROGRESS_SCHEMA), PROGRESS_SCHEMA)
 
     def finish(self) -> None:
-        """End of stream: ingest every archive's last records, then record the counts."""
+        """End of stream: ingest every archive's last records, then record the counts.
+
+        An archive that received lines out of order is read whole once more
+        and replaces its earlier games, so the final store is exact for any
+        arrival order.
+        """
         if fs.exists(self.spark, f"{self.work}/lines"):
-            archives = sorted(r[0] for r in self.staged_lines().select("archive").distinct().collect())
-            self._advance(archives, FINAL_BATCH)
+            self._advance(None, FINAL_BATCH)
         ids = sorted({r["dataset_id"] for r in self.progress().collect() if r["dataset_id"] is not None})
         self.store.set_game_counts(ids)
 

@@ -81,7 +81,9 @@ def _archive_writer(folder: str, level: int):
 
         for batch in batches:
             for dataset, pgn in zip(batch["dataset"], batch["pgn"]):
-                if dataset != current:
+                if dataset is None:
+                    raise ValueError("a record without a dataset name cannot be written to an archive")
+                if writer is None or dataset != current:
                     close()
                     current, count = dataset, 0
                     sink = filesystem.open_output_stream(f"{base}/{dataset}{ARCHIVE_SUFFIX}", compression=None)

@@ -7,7 +7,7 @@ from rookline.plans import reports
 
 from oracle import assert_same_rows, run_sql
 
-ORDERED = {"dataset_list", "elo_diff_winrates", "common_openings", "opening_winrates"}
+ORDERED = {"dataset_list", "elo_diff_winrates", "common_openings", "opening_winrates", "archive_opening_counts"}
 
 
 @pytest.mark.parametrize("name", report_sql.names())

@@ -63,3 +63,26 @@ def duplicate_records(records: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     return grouped.select(F.col("first.dataset").alias("dataset"),
                           F.col("first.first_line_no").alias("first_line_no"), "copies")
+
+
+def late_games_by_archive(lines: DataFrame) -> DataFrame:
+    """Per archive: records dated before the archive's month (late arrivals).
+
+    The game date is the ``UTCDate`` tag (``YYYY.MM.DD``), else ``Date``;
+    the archive month is the ``YYYY-MM`` in its name. Records without a
+    readable date are counted apart.
+    """
+    records = scan.header_records(lines, extra_tags=["UTCDate", "Date"])
+    header = scan.header_block(F.col("pgn"))
+    raw = F.coalesce(scan.tag_value(header, "UTCDate"), scan.tag_value(header, "Date"))
+    played = F.try_to_date(F.when(raw.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}$"), raw), "yyyy.MM.dd")
+    month = F.try_to_date(F.concat(F.regexp_extract("dataset", r"([0-9]{4}-[0-9]{2})$", 1), F.lit("-01")),
+                          "yyyy-MM-dd")
+    dated = records.select("dataset", played.alias("played"), month.alias("month"))
+    return dated.groupBy("dataset").agg(
+        F.count("*").alias("records"),
+        F.count_if(F.col("played") < F.col("month")).alias("late_records"),
+        F.count_if(F.col("played").isNull()).alias("undated_records"),
+        F.min("played").alias("earliest"),
+        F.max("played").alias("latest"),
+    )

@@ -40,9 +40,13 @@ ARCHIVE_SUFFIX = r"\.pgn\.zst$"
 # Placeholder for a line that can neither end a header block nor be a kept tag.
 OTHER_LINE = "~"
 
-# A kept-tag line once surrounding white space is set aside; anchored at the
-# start, so move lines fail on their first character.
-_KEPT_TAG_LINE = "^\\s*\\[(" + "|".join(KEPT_TAGS) + ") \".*\"\\]\\s*$"
+def _tag_line_pattern(tags: list[str]) -> str:
+    """A line holding one of ``tags`` once surrounding white space is set aside;
+    anchored at the start, so move lines fail on their first character."""
+    return "^\\s*\\[(" + "|".join(tags) + ") \".*\"\\]\\s*$"
+
+
+_KEPT_TAG_LINE = _tag_line_pattern(KEPT_TAGS)
 _BLANK_LINE = "^\\s*$"
 
 
@@ -62,7 +66,7 @@ def clean_lines(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
      .withColumn("block", F.shiftright(F.col("line_no"), block_bits))
 
 
-def header_view(lines: DataFrame) -> DataFrame:
+def header_view(lines: DataFrame, extra_tags: list[str] | None = None) -> DataFrame:
     """Keep only what the header parser can see.
 
     Kept-tag lines and blank lines stay verbatim; every other line (moves,
@@ -70,7 +74,8 @@ def header_view(lines: DataFrame) -> DataFrame:
     boundaries, emptiness and header blocks are unchanged, but the moves,
     the bulk of the bytes, never reach a shuffle.
     """
-    keep = F.col("line").rlike(_KEPT_TAG_LINE) | F.col("line").rlike(_BLANK_LINE)
+    pattern = _tag_line_pattern(KEPT_TAGS + list(extra_tags)) if extra_tags else _KEPT_TAG_LINE
+    keep = F.col("line").rlike(pattern) | F.col("line").rlike(_BLANK_LINE)
     return lines.withColumn("line", F.when(keep, F.col("line")).otherwise(F.lit(OTHER_LINE)))
 
 
@@ -132,9 +137,10 @@ def scan_records(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     return _gather(_assign_records(clean_lines(lines, block_bits)))
 
 
-def header_records(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+def header_records(lines: DataFrame, block_bits: int = BLOCK_BITS,
+                   extra_tags: list[str] | None = None) -> DataFrame:
     """Records reduced to what header parsing needs (see :func:`header_view`)."""
-    return _gather(_assign_records(header_view(clean_lines(lines, block_bits))))
+    return _gather(_assign_records(header_view(clean_lines(lines, block_bits), extra_tags)))
 
 
 def header_block(pgn: Column | str) -> Column:

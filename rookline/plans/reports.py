@@ -205,3 +205,7 @@ def approx_distinct_openings(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.rating_quantiles(_games(spark, folder))
+
+
+def late_games_by_archive(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_games_by_archive(_lines(spark, folder))

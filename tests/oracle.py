@@ -1,5 +1,6 @@
 """Compare a Spark result with an SQL statement run by an embedded engine."""
 
+import datetime
 import math
 
 import duckdb
@@ -29,6 +30,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 

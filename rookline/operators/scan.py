@@ -9,18 +9,19 @@ Assigning lines to records is a running maximum of start positions, which
 a window over a whole archive would compute in a single task. Instead each
 archive is cut into fixed blocks of line numbers:
 
-1. the lines are hash-partitioned once by ``(archive, block)``; redelivered
-   copies are dropped and a window inside each block finds the latest
-   start at or before each line;
-2. a tiny per-block table gives, for each block, the latest start of all
-   earlier blocks, which fills in lines that precede their block's first
-   start;
-3. lines are gathered into record fragments inside their partition, with
-   no further shuffle. Only fragments that may run across a block
-   boundary (at most two per block) are shuffled again and merged.
-
-So the full text moves through one shuffle, and hot archives spread over
-as many tasks as they have blocks.
+1. a small per-block table (one row per block) holds each block's first
+   start and the latest start of all earlier blocks;
+2. before any shuffle, every line is tagged with the block where its
+   record starts: its own block, or, for lines that precede their block's
+   first start, the block of the record still open at the edge;
+3. the lines are hash-partitioned once by ``(archive, record block)``;
+   inside each partition a window finds the latest start at or before each
+   line, drops redelivered copies, and the records are gathered in place.
+
+So the text moves through exactly one shuffle, every record is whole in
+one partition, and a hot archive spreads over as many tasks as it has
+blocks. The block table is broadcast when its row count is within a fixed
+bound; beyond it, Spark joins it by shuffle instead.
 """
 
 from __future__ import annotations
@@ -32,8 +33,12 @@ from rookline.functions import codecs
 from rookline.functions.registry import FEATURES, KEPT_TAGS, encode_columns
 
 # Line numbers per block: 2**18 lines bound the sort inside one window
-# partition while keeping the per-block carry table small.
+# partition while keeping the per-block table small.
 BLOCK_BITS = 18
+# Largest block table broadcast to every task (about 40 bytes a row).
+MAX_BROADCAST_BLOCKS = 2_000_000
+# Record block of lines that precede every start of their archive.
+PREAMBLE_BLOCK = -1
 
 RECORD_START = "[Event "
 ARCHIVE_SUFFIX = r"\.pgn\.zst$"
@@ -79,51 +84,46 @@ def header_view(lines: DataFrame, extra_tags: list[str] | None = None) -> DataFr
     return lines.withColumn("line", F.when(keep, F.col("line")).otherwise(F.lit(OTHER_LINE)))
 
 
-def _assign_records(lines: DataFrame) -> DataFrame:
-    """Attach ``record_start`` and the boundary flag ``open`` to each line."""
+def _assign_records(lines: DataFrame, block_bits: int) -> DataFrame:
+    """Attach ``group`` (the record's block) and ``record_start`` to each line, copies dropped."""
     start_pos = F.when(F.col("is_start"), F.col("line_no"))
 
-    # One row per (archive, block): its latest start and the latest start
-    # of every earlier block. Partial aggregation keeps this shuffle tiny.
-    blocks = lines.groupBy("archive", "block").agg(F.max(start_pos).alias("last_start"))
+    # One row per (archive, block): its first start and the latest start of
+    # every earlier block. Partial aggregation keeps this shuffle tiny.
+    blocks = lines.groupBy("archive", "block").agg(F.min(start_pos).alias("first_start"),
+                                                   F.max(start_pos).alias("last_start"))
     earlier = Window.partitionBy("archive").orderBy("block") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("archive", "block", "last_start",
+    blocks = blocks.select("archive", "block", "first_start",
                            F.max("last_start").over(earlier).alias("carry"))
-
-    # One shuffle of the lines, then one sort per block: the window finds the
-    # latest start at or before each line, and a redelivered copy (same
-    # archive and line number, same text) is the row right after its twin.
-    in_block = Window.partitionBy("archive", "block").orderBy("line_no")
-    upto_here = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    by_block = lines.repartition("archive", "block").select(
-        "*",
-        F.max(start_pos).over(upto_here).alias("start_in_block"),
-        F.lag("line_no").over(in_block).alias("_prev"),
+    side = F.broadcast(blocks) if blocks.count() <= MAX_BROADCAST_BLOCKS else blocks
+
+    tail = F.col("first_start").isNull() | (F.col("line_no") < F.col("first_start"))
+    group = F.when(~tail, F.col("block")) \
+        .when(F.col("carry").isNotNull(), F.shiftright(F.col("carry"), block_bits)) \
+        .otherwise(F.lit(PREAMBLE_BLOCK).cast("long"))
+    tagged = lines.join(side, ["archive", "block"], "left") \
+        .select("archive", "line_no", "line", "is_start", group.alias("group"))
+
+    # The one shuffle of the lines. Ordered by line number, a record's tail
+    # lines from later blocks follow the lines of its own block, so the
+    # running maximum of starts is the record's start; a redelivered copy
+    # is the row right after its twin.
+    in_group = Window.partitionBy("archive", "group").orderBy("line_no")
+    upto_here = in_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return tagged.repartition("archive", "group").select(
+        "archive", "group", "line_no", "line",
+        F.max(start_pos).over(upto_here).alias("record_start"),
+        F.lag("line_no").over(in_group).alias("_prev"),
     ).where(F.col("_prev").isNull() | (F.col("_prev") != F.col("line_no"))).drop("_prev")
 
-    joined = by_block.join(blocks, ["archive", "block"], "left")
-    tail = F.col("start_in_block").isNull()
-    return joined.select(
-        "archive", "block", "line_no", "line",
-        F.coalesce(F.col("start_in_block"), F.col("carry")).alias("record_start"),
-        (tail | (F.col("start_in_block") == F.col("last_start"))).alias("open"),
-    )
-
 
 def _gather(assigned: DataFrame) -> DataFrame:
-    """Group lines into records: fragments in place, boundary pieces merged."""
-    part = F.struct("line_no", "line")
-    frags = assigned.groupBy("archive", "block", "record_start", "open").agg(
+    """Group lines into records inside their partition (no further shuffle)."""
+    records = assigned.groupBy("archive", "group", "record_start").agg(
         F.min("line_no").alias("first_line_no"),
-        F.collect_list(part).alias("parts"),
-    )
-    whole = frags.where(~F.col("open")).select("archive", "record_start", "first_line_no", "parts")
-    pieces = frags.where(F.col("open")).groupBy("archive", "record_start").agg(
-        F.min("first_line_no").alias("first_line_no"),
-        F.flatten(F.collect_list("parts")).alias("parts"),
+        F.collect_list(F.struct("line_no", "line")).alias("parts"),
     )
-    records = whole.unionByName(pieces)
     text = F.array_join(F.transform(F.sort_array("parts"), lambda p: p["line"]), "\n")
     return records.select(
         dataset_name("archive").alias("dataset"),
@@ -134,13 +134,13 @@ def _gather(assigned: DataFrame) -> DataFrame:
 
 def scan_records(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Full game records: ``(dataset, first_line_no, pgn)``."""
-    return _gather(_assign_records(clean_lines(lines, block_bits)))
+    return _gather(_assign_records(clean_lines(lines, block_bits), block_bits))
 
 
 def header_records(lines: DataFrame, block_bits: int = BLOCK_BITS,
                    extra_tags: list[str] | None = None) -> DataFrame:
     """Records reduced to what header parsing needs (see :func:`header_view`)."""
-    return _gather(_assign_records(header_view(clean_lines(lines, block_bits), extra_tags)))
+    return _gather(_assign_records(header_view(clean_lines(lines, block_bits), extra_tags), block_bits))
 
 
 def header_block(pgn: Column | str) -> Column:

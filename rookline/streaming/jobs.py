@@ -162,7 +162,15 @@ class LineIngest:
         for a, lo in bounds:
             cond = cond | ((F.col("archive") == a) & (F.col("line_no") < lo))
         late = staged.where(cond).select("archive", "line_no").distinct()
-        earlier = self.staged_lines().where(F.col("batch") != batch_id).select("archive", "line_no")
+        spans = late.groupBy("archive").agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi")).collect()
+        if not spans:
+            return set()
+        # Only earlier lines inside the late lines' span can be their twins;
+        # the span filter reaches the Parquet scan.
+        window = F.lit(False)
+        for r in spans:
+            window = window | ((F.col("archive") == r["archive"]) & F.col("line_no").between(r["lo"], r["hi"]))
+        earlier = self.staged_lines().where((F.col("batch") != batch_id) & window).select("archive", "line_no")
         fresh = late.join(earlier, ["archive", "line_no"], "left_anti")
         return {r[0] for r in fresh.select("archive").distinct().collect()}
 
@@ -182,9 +190,12 @@ class LineIngest:
             dirty |= self._late_archives(staged, batch_id, done)
         ids = self._ids(archives, known)
         lines = every.where(F.col("archive").isin(archives))
-        frontier = {r["archive"]: r["frontier"] for r in
-                    lines.where(F.col("line").startswith(scan.RECORD_START))
-                    .groupBy("archive").agg(F.max("line_no").alias("frontier")).collect()}
+        frontier = {}
+        if not final:
+            # The latest start so far: this batch's latest, or the range already ingested.
+            newest = staged.where(F.col("line").startswith(scan.RECORD_START)) \
+                .groupBy("archive").agg(F.max("line_no").alias("frontier")).collect()
+            frontier = {r["archive"]: max(r["frontier"], done.get(r["archive"]) or r["frontier"]) for r in newest}
         live = [a for a in archives if ids.get(a) is not None]
         if final:
             upper = {a: ALL_LINES for a in live}

@@ -89,6 +89,20 @@ def ingest_requests(store: GameStore, requests: DataFrame, lines: DataFrame) ->
     return decisions
 
 
+def ingest_new_archives(store: GameStore, lines: DataFrame) -> list[str]:
+    """Ingest every archive in the landing lines whose dataset is not registered yet.
+
+    Returns the ingested dataset names.
+    """
+    present = available_archives(lines).select(F.regexp_replace("archive", r"\.pgn\.zst$", "").alias("name"))
+    fresh = present.join(store.datasets().select("name"), "name", "left_anti")
+    names = sorted(r["name"] for r in fresh.collect())
+    if names:
+        store.register(store.spark.createDataFrame([(n,) for n in names], "name string"))
+        ingest_datasets(store, lines, store.ids_of(names))
+    return names
+
+
 def restart_unfinished(store: GameStore, lines: DataFrame) -> list[str]:
     """Re-ingest every unfinished dataset whose archive is present.
 

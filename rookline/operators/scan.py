@@ -21,7 +21,10 @@ archive is cut into fixed blocks of line numbers:
 So the text moves through exactly one shuffle, every record is whole in
 one partition, and a hot archive spreads over as many tasks as it has
 blocks. The block table is broadcast when its row count is within a fixed
-bound; beyond it, Spark joins it by shuffle instead.
+bound; beyond it, Spark joins it by shuffle instead. When some block holds
+many redelivered copies of its lines, copies are dropped with a map-side
+partial aggregation before the main shuffle, so a storm of copies cannot
+land in one task.
 """
 
 from __future__ import annotations
@@ -37,6 +40,9 @@ from rookline.functions.registry import FEATURES, KEPT_TAGS, encode_columns
 BLOCK_BITS = 18
 # Largest block table broadcast to every task (about 40 bytes a row).
 MAX_BROADCAST_BLOCKS = 2_000_000
+# Above this many rows per distinct line in a block, copies are dropped
+# before the main shuffle (at the price of one more shuffle).
+MAX_COPY_RATIO = 3.0
 # Record block of lines that precede every start of their archive.
 PREAMBLE_BLOCK = -1
 
@@ -90,13 +96,16 @@ def _assign_records(lines: DataFrame, block_bits: int) -> DataFrame:
 
     # One row per (archive, block): its first start and the latest start of
     # every earlier block. Partial aggregation keeps this shuffle tiny.
-    blocks = lines.groupBy("archive", "block").agg(F.min(start_pos).alias("first_start"),
-                                                   F.max(start_pos).alias("last_start"))
+    counted = lines.groupBy("archive", "block").agg(
+        F.min(start_pos).alias("first_start"), F.max(start_pos).alias("last_start"),
+        F.count("*").alias("rows"), F.approx_count_distinct("line_no", 0.05).alias("distinct_lines"))
     earlier = Window.partitionBy("archive").orderBy("block") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("archive", "block", "first_start",
-                           F.max("last_start").over(earlier).alias("carry"))
-    side = F.broadcast(blocks) if blocks.count() <= MAX_BROADCAST_BLOCKS else blocks
+    blocks = counted.select("archive", "block", "first_start",
+                            F.max("last_start").over(earlier).alias("carry"))
+    size = counted.agg(F.count("*").alias("blocks"),
+                       F.max(F.col("rows") / F.greatest(F.col("distinct_lines"), F.lit(1))).alias("copies")).first()
+    side = F.broadcast(blocks) if size["blocks"] <= MAX_BROADCAST_BLOCKS else blocks
 
     tail = F.col("first_start").isNull() | (F.col("line_no") < F.col("first_start"))
     group = F.when(~tail, F.col("block")) \
@@ -104,6 +113,10 @@ def _assign_records(lines: DataFrame, block_bits: int) -> DataFrame:
         .otherwise(F.lit(PREAMBLE_BLOCK).cast("long"))
     tagged = lines.join(side, ["archive", "block"], "left") \
         .select("archive", "line_no", "line", "is_start", group.alias("group"))
+    if (size["copies"] or 0) > MAX_COPY_RATIO:
+        # Many redelivered copies in some block: drop them map-side first,
+        # so no copy storm reaches a single task of the main shuffle.
+        tagged = tagged.dropDuplicates(["archive", "group", "line_no"])
 
     # The one shuffle of the lines. Ordered by line number, a record's tail
     # lines from later blocks follow the lines of its own block, so the

@@ -101,6 +101,13 @@ def ingest_archives(spark: SparkSession, folder: str) -> DataFrame:
     return _registry_summary(store)
 
 
+def ingest_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest every landing archive not registered yet, without a request table."""
+    store = seeded_store(spark, folder)
+    ingest.ingest_new_archives(store, read_table(spark, folder, "pgn_lines"))
+    return _registry_summary(store)
+
+
 def ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     store = seeded_store(spark, folder)
     ingest.restart_unfinished(store, read_table(spark, folder, "pgn_lines"))

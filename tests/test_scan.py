@@ -108,3 +108,12 @@ def test_scan_matches_brute_force(spark, request, which):
     folder = request.getfixturevalue(which)
     expected = duckdb.connect().execute(BRUTE_FORCE.format(p=os.path.join(folder, "pgn_lines.parquet"))).df()
     assert_same_rows(scan.scan_records(read_table(spark, folder, "pgn_lines")), expected)
+
+
+def test_copy_storm_is_dropped_before_the_shuffle(spark):
+    df = _lines_df(spark)
+    storm = df.where(F.col("line_no") == 5)
+    for _ in range(5):
+        storm = storm.unionByName(storm)
+    heavy = df.unionByName(storm)
+    assert sorted(scan.scan_records(heavy, block_bits=3).collect()) == sorted(scan.scan_records(df).collect())

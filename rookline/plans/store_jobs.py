@@ -25,10 +25,8 @@ APPEND_DATASET_ID = 900
 
 def seeded_store(spark: SparkSession, folder: str) -> GameStore:
     """A new store holding the folder's registry and games."""
-    store = GameStore(spark, scratch_path(spark, "store")).open()
-    store.replace_registry(read_table(spark, folder, "datasets"))
-    store.attach_games(table_path(folder, "games"))
-    return store
+    return GameStore(spark, scratch_path(spark, "store")).open(
+        registry=read_table(spark, folder, "datasets"), attach=table_path(folder, "games"))
 
 
 def _registry_summary(store: GameStore) -> DataFrame:

@@ -61,17 +61,19 @@ class GameStore:
         return df
 
     # -- opening ----------------------------------------------------------------
-    def open(self) -> "GameStore":
+    def open(self, registry: DataFrame | None = None, attach: str | None = None) -> "GameStore":
         """Create the registry and game tables if absent; keep existing rows.
 
-        Running it again changes nothing.
+        A new store can be seeded in the same step with registry rows and an
+        existing games table to attach. Opening an existing store changes
+        nothing, so running it again equals running it once.
         """
-        empty_registry = self.spark.createDataFrame([], DATASETS_SCHEMA)
-        empty_manifest = self.spark.createDataFrame([], MANIFEST_SCHEMA)
         if self._latest("registry") is None:
-            self._write_version("registry", empty_registry, DATASETS_SCHEMA)
+            initial = registry if registry is not None else self.spark.createDataFrame([], DATASETS_SCHEMA)
+            self._write_version("registry", initial, DATASETS_SCHEMA)
         if self._latest("manifest") is None:
-            self._write_version("manifest", empty_manifest, MANIFEST_SCHEMA)
+            entries = self._entries_of(attach) if attach else []
+            self._write_version("manifest", self.spark.createDataFrame(entries, MANIFEST_SCHEMA), MANIFEST_SCHEMA)
         return self
 
     # -- reading ----------------------------------------------------------------
@@ -177,9 +179,13 @@ class GameStore:
 
     def attach_games(self, path: str) -> None:
         """Make an existing Parquet games table part of the store, without a copy."""
+        self._add_entries(path, [i for _, i in self._entries_of(path)])
+
+    def _entries_of(self, path: str) -> list[tuple[str, int | None]]:
+        """Manifest entries for an existing games table: one per dataset id in it."""
         ids = [r[0] for r in self.spark.read.schema(GAMES_SCHEMA).parquet(path)
                .select("dataset_id").distinct().collect()]
-        self._add_entries(path, ids)
+        return [(path, i) for i in ids]
 
     def _add_entries(self, path: str, dataset_ids: list[int | None]) -> None:
         added = self.spark.createDataFrame([(path, i) for i in dataset_ids], MANIFEST_SCHEMA)

@@ -39,6 +39,7 @@ from rookline.sources.tables import DATASETS_SCHEMA, GAMES_SCHEMA
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("dataset_id", T.IntegerType()),
+    T.StructField("max_id", T.LongType()),  # largest game id the batch holds
 ])
 
 
@@ -84,6 +85,9 @@ class GameStore:
         rows = self._read_version("manifest", MANIFEST_SCHEMA).collect()
         return [(r["path"], r["dataset_id"]) for r in rows]
 
+    def _entries(self) -> DataFrame:
+        return self._read_version("manifest", MANIFEST_SCHEMA)
+
     def games(self) -> DataFrame:
         """Every live game: one pruned scan per batch, unioned."""
         by_path: dict[str, list[int | None]] = {}
@@ -154,7 +158,8 @@ class GameStore:
 
     # -- game changes -------------------------------------------------------------
     def next_game_id(self) -> int:
-        top = self.games().agg(F.max("id")).first()[0]
+        """One past the largest id of any live batch, read from the manifest alone."""
+        top = self._entries().agg(F.max("max_id")).first()[0]
         return 1 if top is None else int(top) + 1
 
     def append_games(self, games: DataFrame, dataset_ids: list[int | None], tag: str | None = None) -> str:
@@ -170,7 +175,9 @@ class GameStore:
         with_ids = games.withColumn("id", F.lit(base) + F.monotonically_increasing_id())
         with_ids.select(*[F.col(f.name).cast(f.dataType) for f in GAMES_SCHEMA.fields]) \
             .write.mode("errorifexists").partitionBy("dataset_id").parquet(path)
-        self._add_entries(path, dataset_ids)
+        # Parquet footers answer this without reading the rows.
+        top = self.spark.read.schema(GAMES_SCHEMA).parquet(path).agg(F.max("id")).first()[0]
+        self._add_entries([(path, i, top) for i in dataset_ids])
         return path
 
     def has_batch(self, tag: str) -> bool:
@@ -179,16 +186,16 @@ class GameStore:
 
     def attach_games(self, path: str) -> None:
         """Make an existing Parquet games table part of the store, without a copy."""
-        self._add_entries(path, [i for _, i in self._entries_of(path)])
+        self._add_entries(self._entries_of(path))
 
-    def _entries_of(self, path: str) -> list[tuple[str, int | None]]:
+    def _entries_of(self, path: str) -> list[tuple[str, int | None, int | None]]:
         """Manifest entries for an existing games table: one per dataset id in it."""
-        ids = [r[0] for r in self.spark.read.schema(GAMES_SCHEMA).parquet(path)
-               .select("dataset_id").distinct().collect()]
-        return [(path, i) for i in ids]
+        rows = self.spark.read.schema(GAMES_SCHEMA).parquet(path).groupBy("dataset_id") \
+            .agg(F.max("id").alias("max_id")).collect()
+        return [(path, r["dataset_id"], r["max_id"]) for r in rows]
 
-    def _add_entries(self, path: str, dataset_ids: list[int | None]) -> None:
-        added = self.spark.createDataFrame([(path, i) for i in dataset_ids], MANIFEST_SCHEMA)
+    def _add_entries(self, entries: list[tuple[str, int | None, int | None]]) -> None:
+        added = self.spark.createDataFrame(entries, MANIFEST_SCHEMA)
         current = self._read_version("manifest", MANIFEST_SCHEMA)
         self._write_version("manifest", current.unionByName(added), MANIFEST_SCHEMA)
 

@@ -24,10 +24,16 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "rookline", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app_name: str = "rookline", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the library's defaults.
+
+    ``master=None`` leaves the master to ``spark-submit`` or the cluster's
+    configuration.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(SESSION_DEFAULTS)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

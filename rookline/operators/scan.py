@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from rookline.functions import codecs
 from rookline.functions.registry import FEATURES, KEPT_TAGS, encode_columns
+from rookline.session import checkpoint_root
 
 # Line numbers per block: 2**18 lines bound the sort inside one window
 # partition while keeping the per-block table small.
@@ -96,9 +97,13 @@ def _assign_records(lines: DataFrame, block_bits: int) -> DataFrame:
 
     # One row per (archive, block): its first start and the latest start of
     # every earlier block. Partial aggregation keeps this shuffle tiny.
+    # Checkpointed (to the shared checkpoint folder): the table is read for its
+    # size and by the join, and must not cost a second pass over the lines.
+    checkpoint_root(lines.sparkSession)
     counted = lines.groupBy("archive", "block").agg(
         F.min(start_pos).alias("first_start"), F.max(start_pos).alias("last_start"),
-        F.count("*").alias("rows"), F.approx_count_distinct("line_no", 0.05).alias("distinct_lines"))
+        F.count("*").alias("rows"), F.approx_count_distinct("line_no", 0.05).alias("distinct_lines")) \
+        .checkpoint(eager=True)
     earlier = Window.partitionBy("archive").orderBy("block") \
         .rowsBetween(Window.unboundedPreceding, -1)
     blocks = counted.select("archive", "block", "first_start",

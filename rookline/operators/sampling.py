@@ -59,9 +59,40 @@ def _smallest_keys(df: DataFrame, k: int, key, identity: list[str]) -> DataFrame
     return below.unionByName(at).drop("_key", "_bucket")
 
 
+# Spark cuts each group to its first rows before the shuffle only up to this
+# many rows per group (spark.sql.optimizer.windowGroupLimitThreshold).
+WINDOW_GROUP_LIMIT = 1000
+
+
 def sample_per_group(df: DataFrame, group: str, k: int, seed: int = DEFAULT_SEED,
                      identity: list[str] | None = None) -> DataFrame:
     """``min(k, n)`` rows chosen uniformly from every value of ``group`` (NULL included)."""
     identity = identity or df.columns
-    order = Window.partitionBy(group).orderBy(sample_key(seed, *identity), *identity)
-    return df.withColumn("_pick", F.row_number().over(order)).where(F.col("_pick") <= k).drop("_pick")
+    key = sample_key(seed, *identity)
+    if k <= WINDOW_GROUP_LIMIT:
+        order = Window.partitionBy(group).orderBy(key, *identity)
+        return df.withColumn("_pick", F.row_number().over(order)).where(F.col("_pick") <= k).drop("_pick")
+    return _smallest_keys_per_group(df, group, k, key, identity)
+
+
+def _smallest_keys_per_group(df: DataFrame, group: str, k: int, key, identity: list[str]) -> DataFrame:
+    """Per group, the ``k`` rows with the smallest keys, never ranking a whole group in one task.
+
+    Rows are counted per (group, key-prefix bucket); the bucket where each
+    group's running count passes ``k`` is found from those counts, and only
+    that bucket's rows are ranked.
+    """
+    keyed = df.withColumn("_key", key).withColumn("_bucket", F.shiftright("_key", 64 - KEY_BUCKET_BITS)) \
+        .withColumn("_g", F.col(group))
+    counts = keyed.groupBy("_g", "_bucket").agg(F.count("*").alias("n"))
+    upto = Window.partitionBy("_g").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    edges = counts.withColumn("cum", F.sum("n").over(upto)) \
+        .where((F.col("cum") - F.col("n") < k) & (F.col("cum") >= k)) \
+        .select("_g", F.col("_bucket").alias("_edge"), (F.lit(k) - (F.col("cum") - F.col("n"))).alias("_need"))
+    # One edge row per group; a group with at most k rows has none and is kept whole.
+    joined = keyed.join(edges, keyed["_g"].eqNullSafe(edges["_g"]), "left").drop(edges["_g"])
+    whole = joined.where(F.col("_edge").isNull() | (F.col("_bucket") < F.col("_edge")))
+    rank = Window.partitionBy("_g").orderBy("_key", *identity)
+    edge_rows = joined.where(F.col("_bucket") == F.col("_edge")) \
+        .withColumn("_pick", F.row_number().over(rank)).where(F.col("_pick") <= F.col("_need")).drop("_pick")
+    return whole.unionByName(edge_rows).drop("_key", "_bucket", "_g", "_edge", "_need")

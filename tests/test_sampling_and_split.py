@@ -67,3 +67,13 @@ def test_split_small_buckets(spark):
     fine = features.stratified_split(df)
     assert sorted(coarse.collect()) == sorted(fine.collect())
     assert coarse.where(F.col("split") == "validation").count() == 200
+
+
+def test_large_per_group_samples_match_the_window_rule(spark, sf_small):
+    games = read_table(spark, sf_small, "games")
+    k = 1200  # above the window group limit: the bucket path is used
+    got = sampling.sample_per_group(games, "dataset_id", k, 3, ["id"])
+    from pyspark.sql import Window
+    order = Window.partitionBy("dataset_id").orderBy(sampling.sample_key(3, "id"), "id")
+    want = games.withColumn("r", F.row_number().over(order)).where(F.col("r") <= k).drop("r")
+    assert sorted(r["id"] for r in got.collect()) == sorted(r["id"] for r in want.collect())

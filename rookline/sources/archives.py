@@ -110,3 +110,24 @@ def write_archives(records: DataFrame, folder: str, order_by: list[str],
     arranged = records.repartition("dataset").sortWithinPartitions("dataset", *order_by) \
         .select("dataset", "pgn")
     return arranged.mapInPandas(_archive_writer(folder, level), _WRITE_RESULT)
+
+
+LINES_PER_PART = 1 << 22  # about 4 million lines per restaged file
+
+
+def restage_archives(spark: SparkSession, paths: list[str] | str, target: str,
+                     lines_per_part: int = LINES_PER_PART) -> DataFrame:
+    """Decode archives once into a Parquet lines table that later jobs read in parallel.
+
+    A zstd file is decoded by one task; every later scan of the restaged
+    table splits into many. Lines are range-partitioned by
+    ``(archive, line_no)``, so each part holds a contiguous stretch of one
+    archive and Parquet statistics prune line-number filters. Returns the
+    restaged table.
+    """
+    lines = read_archive_lines(spark, paths)
+    total = lines.count()
+    parts = max(1, -(-total // lines_per_part))
+    lines.repartitionByRange(parts, "archive", "line_no").sortWithinPartitions("archive", "line_no") \
+        .write.mode("errorifexists").parquet(target)
+    return spark.read.schema(PGN_LINES_SCHEMA).parquet(target)

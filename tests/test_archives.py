@@ -51,3 +51,15 @@ def test_example_export(spark, sf_tiny):
     source = scan.scan_records(lines.where(F.col("archive") == newest)).select("pgn")
     got = back.select("pgn")
     assert got.count() == 5 and got.exceptAll(source).count() == 0
+
+
+def test_restaged_archives_scan_the_same(spark, sf_tiny):
+    lines = read_table(spark, sf_tiny, "pgn_lines")
+    records = scan.scan_records(lines)
+    folder = tempfile.mkdtemp(prefix="restage-", dir="/tmp")
+    archives.write_archives(records, f"{folder}/zst", ["first_line_no"]).collect()
+    restaged = archives.restage_archives(spark, f"{folder}/zst/*.pgn.zst", f"{folder}/lines", lines_per_part=500)
+    assert restaged.rdd.getNumPartitions() > 1
+    direct = scan.scan_records(archives.read_archive_lines(spark, f"{folder}/zst/*.pgn.zst"))
+    again = scan.scan_records(restaged)
+    assert sorted(direct.collect()) == sorted(again.collect())

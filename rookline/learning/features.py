@@ -68,11 +68,13 @@ def standardised(stats: dict[str, tuple[float, float]], sources: dict[str, Colum
     return F.array(*parts)
 
 
-def build_features(rows: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
-    """``(id, numeric ARRAY<FLOAT>, eco_index BIGINT, label BIGINT)`` per complete row."""
+def build_features(rows: DataFrame, stats: dict[str, tuple[float, float]],
+                   keep: list[str] | None = None) -> DataFrame:
+    """``(id, numeric ARRAY<FLOAT>, eco_index BIGINT, label BIGINT)`` per complete row,
+    plus any ``keep`` columns carried through unchanged."""
     return rows.select("id", standardised(stats).alias("numeric"),
                        F.col("eco").cast("long").alias("eco_index"),
-                       F.col(TARGET).cast("long").alias("label"))
+                       F.col(TARGET).cast("long").alias("label"), *(keep or []))
 
 
 def _quotas(class_counts: dict[int, int], share: float) -> dict[int, int]:

@@ -221,7 +221,8 @@ def opening_popularity_by_dataset(games: DataFrame, datasets: DataFrame, k: int
     sorted in one task.
     """
     per = games.groupBy("dataset_id", "opening").agg(F.count("*").alias("games"))
-    totals = games.groupBy("dataset_id").agg(F.count("*").alias("dataset_games"))
+    # Dataset totals come from the per-opening counts, not a second pass over the games.
+    totals = per.groupBy("dataset_id").agg(F.sum("games").alias("dataset_games"))
     order = Window.partitionBy("dataset_id").orderBy(F.desc("games"), F.asc_nulls_last("opening"))
     top = per.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     named = _with_names(top.join(totals, "dataset_id"), datasets, "inner")

@@ -123,3 +123,13 @@ def test_too_few_rows_refused(spark, sf_tiny):
     with pytest.raises(train.TooFewRows):
         train.train_model(spark, few, read_table(spark, sf_tiny, "datasets"), store, epochs=1)
     assert not store.has_model()
+
+
+def test_calibration_laws(spark, trained):
+    store, result, games = trained
+    rows = scoring.calibration(scoring.scored_split(spark, games, store)).collect()
+    assert sum(r["rows"] for r in rows) == result.n_val
+    for r in rows:
+        assert 0 <= r["bin"] <= 9
+        assert r["bin"] / 10 - 1e-12 <= r["mean_predicted"] <= (r["bin"] + 1) / 10 + 1e-12
+        assert 0 <= r["observed"] <= 1

@@ -77,3 +77,15 @@ def test_large_per_group_samples_match_the_window_rule(spark, sf_small):
     order = Window.partitionBy("dataset_id").orderBy(sampling.sample_key(3, "id"), "id")
     want = games.withColumn("r", F.row_number().over(order)).where(F.col("r") <= k).drop("r")
     assert sorted(r["id"] for r in got.collect()) == sorted(r["id"] for r in want.collect())
+
+
+def test_large_sample_path_equals_top_k(spark, sf_small):
+    games = read_table(spark, sf_small, "games")
+    small = sampling.uniform_sample(games, 5000, 11, ["id"])
+    old = sampling.TOP_K_BUFFER
+    try:
+        sampling.TOP_K_BUFFER = 10  # force the bucket path
+        large = sampling.uniform_sample(games, 5000, 11, ["id"])
+    finally:
+        sampling.TOP_K_BUFFER = old
+    assert sorted(r["id"] for r in small.collect()) == sorted(r["id"] for r in large.collect())

@@ -12,7 +12,7 @@ import xxhash
 
 LOWER_ASCII = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 # Entries a memo may hold before it is emptied; bounds a worker's memory.
-MEMO_ENTRIES = 1 << 19
+MEMO_ENTRIES = 1 << 18
 
 
 class Memo(dict):

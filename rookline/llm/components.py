@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookline.session import checkpoint_root
+from rookline.llm.storage import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,22 +22,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges connect them. Repeated edges, loops and either direction are fine;
     edges with a NULL end are left out.
     """
-    checkpoint_root(edges.sparkSession)
-    links = edges.select("a", "b").where("a is not null and b is not null")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
-    links = links.where("a <> b").distinct().checkpoint()
-    turn = 0
+    links = stored(edges.select("a", "b").where("a is not null and b is not null").distinct(), "links")
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    rounds = []
     while not links.isEmpty():
-        turn += 1
+        turn = F.lit(len(rounds))
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        ranked = both.select("a", "b", F.xxhash64("b", F.lit(turn)).alias("rank"))
-        least = ranked.groupBy("a").agg(F.min_by("b", "rank").alias("b"), F.min("rank").alias("rank"))
-        parents = least.select(F.col("a").alias("child"), F.when(F.col("rank") < F.xxhash64("a", F.lit(turn)), F.col("b"))
-                               .otherwise(F.col("a")).alias("parent")).checkpoint()
+        least = both.groupBy("a").agg(F.min_by("b", F.xxhash64("b", turn)).alias("b"))
+        parents = stored(least.select(F.col("a").alias("child"), F.when(
+            F.xxhash64("b", turn) < F.xxhash64("a", turn), F.col("b")).otherwise(F.col("a")).alias("parent")), "parents")
+        rounds.append(parents)
+        moved = links.join(parents, F.col("a") == F.col("child")).select(F.col("parent").alias("a"), "b") \
+            .join(parents, F.col("b") == F.col("child")).select("a", F.col("parent").alias("b"))
+        links = stored(moved.where("a <> b").distinct(), "links")
+    labels = nodes.withColumn("component", F.col("node"))
+    for parents in rounds:
         labels = labels.join(parents, F.col("component") == F.col("child"), "left") \
-            .select("node", F.coalesce("parent", "component").alias("component")).checkpoint()
-        links = links.join(parents, F.col("a") == F.col("child")).select(F.col("parent").alias("a"), "b") \
-            .join(parents, F.col("b") == F.col("child")).select("a", F.col("parent").alias("b")) \
-            .where("a <> b").distinct().checkpoint()
-    return labels
+            .select("node", F.coalesce("parent", "component").alias("component"))
+    return stored(labels, "components")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookline.llm.components import connected_components
-from rookline.session import checkpoint_root
+from rookline.llm.storage import stored
 
 MIN_COSINE = 0.95
 SAMPLE_ROWS = 20_000   # vectors that the rotation is fitted on, at most
@@ -94,15 +94,13 @@ def link_embeddings(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
     empty, all zero, or holds NULL or non-finite components links with nothing, nor do
     vectors of different lengths. Keys are distinct; rows without one link with nothing.
     """
-    spark = vectors.sparkSession
-    checkpoint_root(spark)
     value = F.col(embedding).cast("array<double>")
     sound = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
         & F.exists(value, lambda x: x != 0) & F.col(key).isNotNull()
     rows = vectors.select(F.col(key).alias("key"), F.when(sound, value).alias("value"))
     # Equal vectors go on as one row.
-    classes = rows.where("value is not null").groupBy("value").agg(
-        F.min("key").alias("id"), F.count("*").alias("copies")).checkpoint()
+    classes = stored(rows.where("value is not null").groupBy("value").agg(
+        F.min("key").alias("id"), F.count("*").alias("copies")), "vector-classes")
     lengths = [row["n"] for row in classes.groupBy(F.size("value").alias("n")).count().toLocalIterator()]
     found = None
     for length in lengths:
@@ -111,7 +109,7 @@ def link_embeddings(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
     if found is None:
         return rows.select(F.col("key").alias(key), F.lit(0).cast("long").alias("n_links"),
                            F.col("key").alias("component_id"), F.lit(True).alias("kept"))
-    found = found.checkpoint()
+    found = stored(found, "vector-links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("leads_to").alias("b")))
     smallest = groups.groupBy("component").agg(F.min("node").alias("component_id"))
@@ -146,7 +144,7 @@ def _links_of(classes: DataFrame, min_cosine: float) -> DataFrame:
                 [pa.FixedSizeListArray.from_arrays(x.ravel(), x.shape[1]).cast(pa.list_(kind))
                  for x, kind in ((found, pa.float64()), (keys, pa.int64()))], ["vector", "keys"])
 
-    codes = classes.select("id", "copies", coded("value").alias("code")).select("id", "copies", "code.*").checkpoint()
+    codes = stored(classes.select("id", "copies", coded("value").alias("code")).select("id", "copies", "code.*"), "codes")
     entries = codes.select("id", F.posexplode("keys").alias("table", "bucket"))
     buckets = entries.groupBy("table", "bucket").agg(F.count("*").alias("n")).where("n > 1") \
         .withColumn("parts", F.expr(f"cast(ceil(n / {BLOCK_ROWS}) as int)"))

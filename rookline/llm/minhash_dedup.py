@@ -28,32 +28,41 @@ from pyspark.sql import functions as F
 
 from rookline.llm.columns import with_fields
 from rookline.llm.components import connected_components
-from rookline.llm.words import Memo, lower_words, mix, shingle_hashes, word_hasher
-from rookline.session import checkpoint_root, scratch_path
+from rookline.llm.storage import stored
+from rookline.llm.words import Memo, lower_words, mix, shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 85  # per cent
 BANDS, ROWS = 21, 6  # at a similarity of 0.85 about one pair in 20,000 shares no band
-ELEMENTS_AT_ONCE = 4096
-
-
-def signature(elements: np.ndarray, slots: int = BANDS * ROWS) -> np.ndarray:
-    """SuperMinHash signature of a non-empty set of 64-bit hashes."""
-    least = np.full(slots, np.inf)
-    np.minimum.at(least, _picks(elements, 0, slots), _fractions(elements, 0))
-    if least.max() < 1:
-        return least
-    for at in range(0, len(elements), ELEMENTS_AT_ONCE):
-        part = elements[at:at + ELEMENTS_AT_ONCE]
-        rows = np.arange(len(part))
-        order = np.tile(np.arange(slots), (len(part), 1))  # the permutations, shuffled as far as needed
-        for turn in range(slots):
-            if turn > least.max():
-                break
-            picks = turn + _picks(part, turn, slots)
+ELEMENTS_AT_ONCE = 1 << 16
+
+
+def signatures(sets: list[np.ndarray], slots: int = BANDS * ROWS) -> np.ndarray:
+    """SuperMinHash signatures of non-empty sets of 64-bit hashes, one row each.
+
+    The j-th draw of an element is held as j * 2**32 plus 32 random bits.
+    """
+    elements, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    least = np.full((len(sets), slots), np.iinfo(np.uint64).max)
+    order = None  # each element's permutation of the slots, shuffled as far as needed
+    for turn in range(slots):
+        open_sets = least.max(1) >> np.uint64(32) >= turn
+        if not open_sets.all():
+            going = open_sets[owner]
+            elements, owner = elements[going], owner[going]
+            order = None if order is None else order[going]
+        if not len(elements):
+            break
+        rows = np.arange(len(elements))
+        if turn == 1:  # most sets are complete by now, so only here permutations are laid out
+            order = np.tile(np.arange(slots, dtype=np.int16), (len(elements), 1))
+            order[rows, _picks(_draws(elements, 0), 0, slots)] = 0
+        draws = _draws(elements, turn)
+        chosen = picks = _picks(draws, turn, slots)
+        if turn:
             chosen = order[rows, picks]
             order[rows, picks] = order[:, turn]
-            np.minimum.at(least, chosen, turn + _fractions(part, turn))
+        np.minimum.at(least.reshape(-1), owner * slots + chosen, draws & np.uint64(0xFFFFFFFF) | np.uint64(turn << 32))
     return least
 
 
@@ -61,42 +70,49 @@ def _draws(elements: np.ndarray, turn: int) -> np.ndarray:
     return mix(elements ^ np.uint64((turn + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
 
 
-def _picks(elements: np.ndarray, turn: int, slots: int) -> np.ndarray:
-    """The slot, among those still free, that each element draws: the top bits, scaled."""
-    return ((_draws(elements, turn) >> np.uint64(32)) * np.uint64(slots - turn) >> np.uint64(32)).astype(np.int64)
-
-
-def _fractions(elements: np.ndarray, turn: int) -> np.ndarray:
-    return (_draws(elements, turn) & np.uint64(0xFFFFFFFF)) / float(1 << 32)
+def _picks(draws: np.ndarray, turn: int, slots: int) -> np.ndarray:
+    """The place, from ``turn`` on, that each element draws: the top bits, scaled."""
+    return ((draws >> np.uint64(32)) * np.uint64(slots - turn) >> np.uint64(32)).astype(np.int64) + turn
 
 
 def band_keys(least: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of a signature."""
-    rows = least.view(np.uint64).reshape(BANDS, ROWS)
-    keys = np.zeros(BANDS, np.uint64)
-    with np.errstate(over="ignore"):
-        for row in range(ROWS):
-            keys = mix(keys + rows[:, row])
+    """64-bit keys of the bands of each signature."""
+    rows = least.reshape(len(least), BANDS, ROWS)
+    keys = np.zeros((len(least), BANDS), np.uint64)
+    for row in range(ROWS):
+        keys = mix(keys + rows[:, :, row])
     return keys.view(np.int64)
 
 
+def _sketched(sets: list[np.ndarray]) -> Iterator[dict]:
+    full = [x for x in sets if len(x)]
+    bands = iter(band_keys(signatures(full)) if full else ())
+    for found in sets:
+        row = {"n_shingles": len(found)}
+        if len(found):
+            row |= {"set_id": xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63), "bands": next(bands)}
+        yield row
+
+
 def sketch_texts(docs: DataFrame, text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Add ``n_shingles``, ``set_id`` (equal for equal sets, NULL for none) and ``bands`` to each row."""
     fields = pa.struct([("n_shingles", pa.int64()), ("set_id", pa.int64()), ("bands", pa.list_(pa.int64()))])
 
+    def sketch(texts: Iterator[bytes | None]) -> Iterator[dict]:
+        """Rows in order, some texts at a time."""
+        sets, held = [], 0
+        for text in texts:
+            sets.append(shingle_hashes(word_hashes(lower_words(text or b"")), shingle_words))
+            held += len(sets[-1])
+            if held > ELEMENTS_AT_ONCE:
+                yield from _sketched(sets)
+                sets, held = [], 0
+        yield from _sketched(sets)
+
     @F.arrow_udf("n_shingles long, set_id long, bands array<long>")
     def sketched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hashes = word_hasher()
-
-        def sketch(words: list[bytes]) -> dict:
-            found = shingle_hashes(hashes(words), shingle_words)
-            if not len(found):
-                return {"n_shingles": 0}
-            return {"n_shingles": len(found), "set_id": xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63),
-                    "bands": band_keys(signature(found))}
-
         for texts in batches:
-            yield pa.array((sketch(lower_words(x.as_py() or b"")) for x in texts.cast(pa.binary())), fields)
+            yield pa.array(sketch(x.as_py() for x in texts.cast(pa.binary())), fields)
 
     return with_fields(docs, sketched(F.col(text)), ["n_shingles", "set_id", "bands"])
 
@@ -105,8 +121,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, min_similarity: int, shingle_
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
     @F.arrow_udf("boolean")
     def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        hashes = word_hasher()
-        sets = Memo(lambda text: shingle_hashes(hashes(lower_words(text)), shingle_words), 64)
+        sets = Memo(lambda text: shingle_hashes(word_hashes(lower_words(text)), shingle_words), 64)
 
         def test(a: bytes, b: bytes) -> bool:
             one, other = sets[a], sets[b]
@@ -133,14 +148,6 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     ``min_similarity`` per cent in common. A NULL or wordless text links with
     nothing. A row without a key is kept only if its whole group has no key.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-
-    def stored(df: DataFrame, purpose: str) -> DataFrame:
-        path = scratch_path(spark, purpose)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     sketches = stored(sketch_texts(texts, "text", shingle_words).drop("text"), "sketches")
 
@@ -155,14 +162,14 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     pivots = members.groupBy("band", "bucket").agg(F.min(turned).alias("least"), F.count("*").alias("n")).where("n > 1") \
         .select("band", "bucket", F.col("least").bitwiseXOR(F.xxhash64("band")).alias("pivot"))
     shared = stored(members.join(pivots, ["band", "bucket"]), "shared-bands")
-    near_pivot = shared.where("id <> pivot") \
-        .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct().checkpoint()
+    near_pivot = stored(shared.where("id <> pivot").select(
+        F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct(), "pivot-pairs")
 
     suspects = shared.select("id").distinct().join(classes.select("id", "row"), "id").select("id", "row.*")
     read = texts.alias("t").join(suspects.alias("s"), F.col("t.key").eqNullSafe(F.col("s.key"))
                                  & (F.col("t.text_hash") == F.col("s.text_hash"))).select("id", "text")
     full = stored(read.dropDuplicates(["id"]), "suspect-texts")
-    links = _confirmed(near_pivot, full, min_similarity, shingle_words).checkpoint()
+    links = stored(_confirmed(near_pivot, full, min_similarity, shingle_words), "near-links")
 
     # What a band still holds apart: its members outside the largest group, with all others.
     groups = connected_components(links)
@@ -171,12 +178,12 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     largest = placed.groupBy("band", "bucket", "group").agg(F.count("*").alias("n")) \
         .groupBy("band", "bucket").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups")) \
         .where("groups > 1").select("band", "bucket", "largest")
-    apart = placed.join(largest, ["band", "bucket"]).checkpoint()
+    apart = stored(placed.join(largest, ["band", "bucket"]), "bands-apart")
     stray = apart.where("group <> largest").select("band", "bucket", F.col("id").alias("x"), F.col("group").alias("other"))
     rest = apart.join(stray, ["band", "bucket"]).where("group <> other") \
         .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct() \
-        .join(near_pivot, ["a", "b"], "left_anti").checkpoint()
-    links = links.unionByName(_confirmed(rest, full, min_similarity, shingle_words)).checkpoint()
+        .join(near_pivot, ["a", "b"], "left_anti")
+    links = links.unionByName(_confirmed(rest, full, min_similarity, shingle_words))
 
     named = classes.select("id", "key").join(connected_components(links), F.col("id") == F.col("node"), "left") \
         .select("id", "key", F.coalesce("component", "id").alias("group"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookline.llm.words import lower_words, mix, word_hasher
+from rookline.llm.words import lower_words, mix, word_hashes
 from rookline.session import scratch_path
 
 HEAVY_WORDS = 1 << 17
@@ -37,8 +37,7 @@ END = b"\n"                 # the token after a text's last word; never a word i
 def _pairs(tokens: np.ndarray) -> np.ndarray:
     """Hash of each token with the one before it (an end token before the first)."""
     before = np.concatenate([tokens[-1:], tokens[:-1]])
-    with np.errstate(over="ignore"):
-        return mix(mix(before) + tokens)
+    return mix(mix(before) + tokens)
 
 
 def _places(pairs: np.ndarray, level: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,17 +45,15 @@ def _places(pairs: np.ndarray, level: int, parts: int) -> tuple[np.ndarray, np.n
     part = (pairs >> np.uint64(40)) % np.uint64(parts)
     drawn = mix(pairs + np.uint64(level + 1))
     step = (drawn >> np.uint64(32)) | np.uint64(1)
-    with np.errstate(over="ignore"):
-        bits = (drawn[:, None] + step[:, None] * np.arange(PROBES, dtype=np.uint64)) % np.uint64(PART_BYTES * 8)
+    bits = (drawn[:, None] + step[:, None] * np.arange(PROBES, dtype=np.uint64)) % np.uint64(PART_BYTES * 8)
     return part.astype(np.int64), bits.astype(np.int64)
 
 
 def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
     """``(size, gram, n)``: how often each token (size 1) and pair (size 2) occurs, by hash."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = word_hasher()
         for batch in batches:
-            texts = [hashes([*lower_words(x.as_py() or b""), END]) for x in batch.column(0).cast(pa.binary())]
+            texts = [word_hashes([*lower_words(x.as_py() or b""), END]) for x in batch.column(0).cast(pa.binary())]
             if not texts:
                 continue
             for size, grams in ((1, np.concatenate(texts)), (2, np.concatenate([_pairs(x) for x in texts]))):
@@ -133,11 +130,11 @@ def score_texts(docs: DataFrame, is_training: Column, key: str = "doc_id", text:
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fields = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
                             ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
-        hashes, (exact, filled) = word_hasher(), sent.value
+        exact, filled = sent.value
         filled = np.frombuffer(filled, np.uint8)
 
         def score(words: list[bytes]) -> dict:
-            tokens = hashes([*words, END])
+            tokens = word_hashes([*words, END])
             place = np.minimum(np.searchsorted(exact[:, 0], tokens.view(np.int64)), len(exact) - 1)
             counts = np.where(exact[place, 0] == tokens.view(np.int64), exact[place, 1], 0)
             known = counts > 0

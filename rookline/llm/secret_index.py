@@ -20,7 +20,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookline.session import scratch_path
+from rookline.llm.storage import stored
 
 Alternatives = list[frozenset[str]]
 
@@ -99,9 +99,7 @@ def build_index(docs: DataFrame, rules: list[SecretRule], key: str = "doc_id", t
     held = F.array_compact(F.array(*[F.when(F.contains("folded", F.lit(gram)), F.lit(gram)) for gram in wanted]))
     postings = docs.select(F.col(key).alias("key"), F.lower(text).alias("folded")) \
         .select("key", F.explode(held).alias("trigram"))
-    path = scratch_path(docs.sparkSession, "trigram-index")
-    postings.write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return stored(postings, "trigram-index")
 
 
 def _query_terms(spark: SparkSession, rules: list[SecretRule]) -> DataFrame:
@@ -118,9 +116,7 @@ def candidates(postings: DataFrame, rules: list[SecretRule]) -> DataFrame:
     terms = F.broadcast(_query_terms(postings.sparkSession, rules))  # as many rows as the rules have trigrams
     met = postings.join(terms, "trigram").groupBy("key", "kind", "alternative", "all").agg(F.bit_or("bit").alias("bits"))
     found = met.where(F.col("bits") == F.col("all")).groupBy("key").agg(F.collect_set("kind").alias("kinds"))
-    path = scratch_path(postings.sparkSession, "secret-candidates")
-    found.write.parquet(path)  # read back with its true size, which decides how it is joined
-    return postings.sparkSession.read.parquet(path)
+    return stored(found, "secret-candidates")  # its true size then decides how it is joined
 
 
 def _spans(text: Column, rule: SecretRule, order: int) -> Column:

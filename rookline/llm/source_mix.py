@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rookline.session import checkpoint_root
+from rookline.llm.storage import stored
 
 WEIGHTS = (5, 2, 1)   # dealt to the sources in order, again and again
 MAX_REPEATS = 3       # passes over a source at most
@@ -100,11 +100,10 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     same mix, however they are stored; identical rows are interchangeable.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
-    sizes = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), row_digest(key, text, source, seed).alias("digest"),
+    sizes = stored(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), row_digest(key, text, source, seed).alias("digest"),
                         count_words(F.col(text)).alias("size")) \
-        .withColumn("bucket", F.pmod("digest", F.lit(BUCKETS))).checkpoint()
-    targets = source_targets(sizes, weights, cap).checkpoint()
+        .withColumn("bucket", F.pmod("digest", F.lit(BUCKETS))), "text-sizes")
+    targets = stored(source_targets(sizes, weights, cap), "source-targets")
     total = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
     block = max(1, -(-total // slots))
 

@@ -36,22 +36,15 @@ def lower_words(text: bytes) -> list[bytes]:
     return text.translate(LOWER_ASCII).split()
 
 
-def word_hasher():
-    """A function from words to an array of their hashes, with its own memo."""
-    memo = Memo(lambda word: xxhash.xxh3_64_intdigest(word) - (1 << 63))
-
-    def hashes(words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(memo.__getitem__, words), np.int64, len(words)).view(np.uint64)
-
-    return hashes
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """Scatter 64-bit values so that every input bit reaches every output bit."""
-    with np.errstate(over="ignore"):
-        values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return values ^ (values >> np.uint64(31))
+    """Scatter an array of 64-bit values so that every input bit reaches every output bit."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
 
 
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -60,8 +53,8 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         return hashes
     size = min(size, len(hashes))
     count = len(hashes) - size + 1
-    with np.errstate(over="ignore"):
-        joined = hashes[:count].copy()
-        for shift in range(1, size):
-            joined = mix(joined) + hashes[shift:shift + count]
-        return np.unique(mix(joined + np.uint64(size)))
+    joined = hashes[:count] + np.uint64(size)
+    for shift in range(1, size):
+        joined = joined * np.uint64(0x9E3779B97F4A7C15) + hashes[shift:shift + count]
+    joined = np.sort(mix(joined))
+    return joined[np.concatenate([[True], joined[1:] != joined[:-1]])]

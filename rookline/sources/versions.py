@@ -39,15 +39,16 @@ def _highest_started(spark: SparkSession, base: str) -> int:
     return max(numbers, default=0)
 
 
-def write_next(spark: SparkSession, base: str, df: DataFrame, schema: T.StructType) -> int:
+def write_next(spark: SparkSession, base: str, df: DataFrame, schema: T.StructType, one_file: bool = True) -> int:
     """Write ``df`` (cast to ``schema``) as the next version of ``base``.
 
     The number follows every version folder ever started, so a write that
-    stopped midway is never reused or overwritten.
+    stopped midway is never reused or overwritten. ``one_file=False`` keeps the
+    partitions of ``df``, for tables that grow with the data.
     """
     version = _highest_started(spark, base) + 1
-    df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
-        .coalesce(1).write.mode("errorifexists").parquet(version_path(base, version))
+    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    (rows.coalesce(1) if one_file else rows).write.mode("errorifexists").parquet(version_path(base, version))
     return version
 
 

@@ -53,7 +53,7 @@ def opening_counts(spark: SparkSession, games_folder: str, output: str, checkpoi
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Complete mode: each batch carries every count, so the newest
         # version is the answer and a replayed batch writes the same rows.
-        versions.write_next(spark, output, batch.select("opening", "games"), COUNTS_SCHEMA)
+        versions.write_next(spark, output, batch.select("opening", "games"), COUNTS_SCHEMA, one_file=False)
 
     query = counts.writeStream.outputMode("complete").foreachBatch(publish) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -89,8 +89,7 @@ PROGRESS_SCHEMA = T.StructType([
 META_SCHEMA = T.StructType([T.StructField("start_max_id", T.IntegerType())])
 STAGED_SCHEMA = T.StructType(PGN_LINES_SCHEMA.fields + [T.StructField("batch", T.LongType()),
                                                          T.StructField("attempt", T.StringType())])
-ALL_LINES = 10 ** 18
-FINAL_BATCH = 10 ** 12
+OPEN_RECORDS = "stream-open"  # tag of the games that more lines may still change
 
 
 class LineIngest:
@@ -101,7 +100,12 @@ class LineIngest:
     record has been ingested; the records between that line and the latest
     start seen are complete and are appended as one tagged game batch. A
     new line below an archive's ingested range (lines out of order) marks
-    the archive for one whole re-read when the stream ends.
+    the archive to be read whole whenever the stream pauses.
+
+    When the stream pauses, each archive's last record is taken as complete and
+    its games go to a batch of their own. Progress doesn't move, so lines that
+    arrive later replace that batch and the same work folder serves any number
+    of runs.
     Replaying a batch after a restart finds its staged lines, its game
     batch and its progress row already written and repeats none of them.
     Archives whose dataset was registered before the stream began are
@@ -174,8 +178,7 @@ class LineIngest:
         fresh = late.join(earlier, ["archive", "line_no"], "left_anti")
         return {r[0] for r in fresh.select("archive").distinct().collect()}
 
-    def _advance(self, staged: DataFrame | None, batch_id: int) -> None:
-        final = batch_id == FINAL_BATCH
+    def _advance(self, staged: DataFrame, batch_id: int) -> None:
         rows = self.progress().collect()
         if rows and max(r["last_batch"] for r in rows) >= batch_id:
             return  # applied before a restart
@@ -183,43 +186,21 @@ class LineIngest:
         known = {r["archive"]: r["dataset_id"] for r in rows}
         dirty = {r["archive"] for r in rows if r["dirty"]}
         every = self.staged_lines().drop("batch", "attempt")
-        if final:
-            archives = sorted(r[0] for r in every.select("archive").distinct().collect())
-        else:
-            archives = sorted(r[0] for r in staged.select("archive").distinct().collect())
-            dirty |= self._late_archives(staged, batch_id, done)
+        archives = sorted(r[0] for r in staged.select("archive").distinct().collect())
+        dirty |= self._late_archives(staged, batch_id, done)
         ids = self._ids(archives, known)
         lines = every.where(F.col("archive").isin(archives))
-        frontier = {}
-        if not final:
-            # The latest start so far: this batch's latest, or the range already ingested.
-            newest = staged.where(F.col("line").startswith(scan.RECORD_START)) \
-                .groupBy("archive").agg(F.max("line_no").alias("frontier")).collect()
-            frontier = {r["archive"]: max(r["frontier"], done.get(r["archive"]) or r["frontier"]) for r in newest}
+        # The latest start so far: this batch's latest, or the range already ingested.
+        newest = staged.where(F.col("line").startswith(scan.RECORD_START)) \
+            .groupBy("archive").agg(F.max("line_no").alias("frontier")).collect()
+        frontier = {r["archive"]: max(r["frontier"], done.get(r["archive"]) or r["frontier"]) for r in newest}
         live = [a for a in archives if ids.get(a) is not None]
-        if final:
-            upper = {a: ALL_LINES for a in live}
-            rebuild = sorted(a for a in live if a in dirty)
-        else:
-            upper = {a: frontier[a] for a in live if a in frontier and a not in dirty}
-            rebuild = []
-        tag = f"stream-{'final' if final else batch_id}"
+        upper = {a: frontier[a] for a in live if a in frontier and a not in dirty}
+        tag = f"stream-{batch_id}"
         if upper and not self.store.has_batch(tag):
-            if rebuild:
-                # Lines arrived out of order: replace what was ingested so far
-                # with the archive read whole.
-                self.store.drop_games([ids[a] for a in rebuild])
-            cond = F.lit(False)
-            for a, hi in upper.items():
-                c = (F.col("archive") == a) & (F.col("line_no") < hi)
-                if done.get(a) is not None and a not in rebuild:
-                    c = c & (F.col("line_no") >= done[a])
-                cond = cond | c
-            games = scan.encoded_games(lines.where(cond))
-            pairs = [x for a in sorted(upper) for x in (F.lit(a[: -len(".pgn.zst")]), F.lit(ids[a]))]
-            tagged = games.select(F.create_map(*pairs)[F.col("dataset")].cast("int").alias("dataset_id"),
-                                  "result", "white_elo", "black_elo", "eco", "opening", "time_control")
-            self.store.append_games(tagged, sorted({ids[a] for a in upper}), tag=tag)
+            self.store.drop_batches(OPEN_RECORDS)  # written anew when the stream pauses
+            ranges = [(a, done.get(a), hi) for a, hi in upper.items()]
+            self._append(lines, ranges, ids, tag)
         for a, hi in upper.items():
             done[a] = max(hi, done.get(a) or hi)
         table = [(a, done.get(a), ids.get(a, known.get(a)), batch_id, a in dirty)
@@ -227,15 +208,35 @@ class LineIngest:
         versions.write_next(self.spark, f"{self.work}/progress",
                             self.spark.createDataFrame(table, PROGRESS_SCHEMA), PROGRESS_SCHEMA)
 
+    def _append(self, lines: DataFrame, ranges: list[tuple[str, int | None, int | None]],
+                ids: dict[str, int | None], tag: str) -> None:
+        """Append the games of each archive's lines from the first number up to, not including, the second."""
+        wanted = F.lit(False)
+        for archive, start, stop in ranges:
+            inside = F.col("archive") == archive
+            inside = inside if start is None else inside & (F.col("line_no") >= start)
+            wanted = wanted | (inside if stop is None else inside & (F.col("line_no") < stop))
+        games = scan.encoded_games(lines.where(wanted))
+        pairs = [x for archive, _, _ in ranges for x in (F.lit(archive.removesuffix(".pgn.zst")), F.lit(ids[archive]))]
+        tagged = games.select(F.create_map(*pairs)[F.col("dataset")].cast("int").alias("dataset_id"),
+                              "result", "white_elo", "black_elo", "eco", "opening", "time_control")
+        self.store.append_games(tagged, sorted({ids[archive] for archive, _, _ in ranges}), tag=tag)
+
     def finish(self) -> None:
-        """End of stream: ingest every archive's last records, then record the counts.
+        """The stream pauses: ingest every archive's last record, then record the counts.
 
         An archive that received lines out of order is read whole once more
-        and replaces its earlier games, so the final store is exact for any
-        arrival order.
+        and replaces its earlier games, so the store is exact for any arrival
+        order.
         """
-        if fs.exists(self.spark, f"{self.work}/lines"):
-            self._advance(None, FINAL_BATCH)
+        live = [r for r in self.progress().collect() if r["dataset_id"] is not None]
+        self.store.drop_batches(OPEN_RECORDS)
+        if late := [r["dataset_id"] for r in live if r["dirty"]]:
+            self.store.drop_games(late)
+        if live:
+            ranges = [(r["archive"], None if r["dirty"] else r["done_before"], None) for r in live]
+            self._append(self.staged_lines().drop("batch", "attempt"), ranges,
+                         {r["archive"]: r["dataset_id"] for r in live}, OPEN_RECORDS)
         ids = sorted({r["dataset_id"] for r in self.progress().collect() if r["dataset_id"] is not None})
         self.store.set_game_counts(ids)
 

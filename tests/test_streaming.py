@@ -59,3 +59,23 @@ def test_line_ingest_survives_restart(spark, sf_tiny):
     assert got == want
     ids = store.games().select("id")
     assert ids.count() == ids.distinct().count()
+
+
+def test_line_ingest_goes_on_after_a_pause(spark, sf_tiny):
+    """A second run gets a new archive, and more lines for an old one, into the same store."""
+    lines = read_table(spark, sf_tiny, "pgn_lines")
+    old, new = [r[0] for r in lines.select("archive").distinct().orderBy("archive").limit(2).collect()]
+    middle = lines.where(F.col("archive") == old).agg((F.max("line_no") / 2).cast("long")).first()[0]
+    work = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    landing = f"{work}/landing"
+    store = GameStore(spark, f"{work}/store").open()
+    early = (F.col("archive") == old) & (F.col("line_no") <= middle)
+    late = (F.col("archive") == new) | ((F.col("archive") == old) & (F.col("line_no") > middle))
+    for part in (early, late):
+        lines.where(part).coalesce(1).write.mode("append").parquet(landing)
+        job = jobs.ingest_lines(spark, landing, store, f"{work}/state", f"{work}/ckpt")
+    columns = ["result", "white_elo", "black_elo", "eco", "opening", "time_control"]
+    want = scan.encoded_games(lines.where(F.col("archive").isin(old, new))).select(*columns)
+    got = store.games().select(*columns)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+    assert {r["game_count"] for r in store.datasets().collect()} == {r["games"] for r in job.ingested().collect()}

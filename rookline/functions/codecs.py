@@ -41,12 +41,12 @@ def strip_ws(c: Column | str) -> Column:
     return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
-def integer_text(c: Column | str) -> Column:
+def integer_text(c: Column | str, kind: str = "int") -> Column:
     """A whole base-10 integer with an optional sign, surrounding white space
-    ignored; anything else (``?``, ``1.5``, ``1_0``, empty, out of INT range)
-    is NULL."""
+    ignored; anything else (``?``, ``1.5``, ``1_0``, empty, out of the range of
+    ``kind``) is NULL."""
     s = strip_ws(c)
-    return F.when(s.rlike(_INTEGER_TEXT), s.try_cast("int"))
+    return F.when(s.rlike(_INTEGER_TEXT), s.try_cast(kind))
 
 
 def encode_result(c: Column | str) -> Column:
@@ -77,15 +77,9 @@ def encode_time_control(c: Column | str) -> Column:
     overflow gives NULL.
     """
     parts = F.split(_col(c), "[+]", -1)
-    base = integer_text(F.get(parts, 0)).cast("long")
-    inc = F.when(F.size(parts) >= 2, integer_text(F.get(parts, 1))).otherwise(F.lit(0)).cast("long")
-    total = base + inc * F.lit(INCREMENT_MOVES)
-    return F.when(total.between(-(2 ** 31), 2 ** 31 - 1), total.cast("int"))
-
-
-def encode_opening(c: Column | str) -> Column:
-    """Opening names are kept verbatim."""
-    return _col(c).cast("string")
+    base = integer_text(F.get(parts, 0), "decimal(30,0)")
+    inc = F.when(F.size(parts) >= 2, integer_text(F.get(parts, 1), "decimal(30,0)")).otherwise(F.lit(0))
+    return (base + inc * F.lit(INCREMENT_MOVES)).try_cast("int")
 
 
 def decode_result(c: Column | str) -> Column:
@@ -112,8 +106,3 @@ def decode_time_control(c: Column | str) -> Column:
     for bound, name in SPEED_CLASSES:
         expr = expr.when(c < bound, F.lit(name))
     return expr.otherwise(F.lit(SPEED_TOP))
-
-
-def decode_elo(c: Column | str) -> Column:
-    """Ratings as decimal text; NULL stays NULL."""
-    return _col(c).cast("string")

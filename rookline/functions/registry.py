@@ -1,67 +1,44 @@
-"""Feature registry: one spec per kept PGN tag.
-
-Each spec names the tag, the stored column, its Spark type, the column
-encoder and decoder, and its role in the outcome model. The games schema,
-the encoding ``select`` and the decoding ``select`` are all generated from
-this list, so adding a feature is one entry here.
-"""
+"""The header tags a game keeps, and how the columns made from them are written and read."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rookline.functions import codecs
 
-
-@dataclass(frozen=True)
-class FeatureSpec:
-    tag: str
-    data_type: T.DataType
-    encode: Callable[[Column], Column]
-    decode: Callable[[Column], Column]
-    role: str  # "target", "numeric", "numeric_log1p", "embedding" or "none"
-
-    @property
-    def column(self) -> str:
-        return mixed_to_snake(self.tag)
-
-
-def mixed_to_snake(name: str) -> str:
-    """``WhiteElo`` to ``white_elo``, ``ECO`` to ``eco``, ``TimeControl`` to ``time_control``."""
-    name = re.sub(r"([A-Z]+)([A-Z][a-z])", r"\1_\2", name)
-    name = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name)
-    return name.lower()
-
-
-FEATURES: list[FeatureSpec] = [
-    FeatureSpec("Result", T.ShortType(), codecs.encode_result, codecs.decode_result, "target"),
-    FeatureSpec("WhiteElo", T.IntegerType(), codecs.encode_elo, codecs.decode_elo, "numeric"),
-    FeatureSpec("BlackElo", T.IntegerType(), codecs.encode_elo, codecs.decode_elo, "numeric"),
-    FeatureSpec("ECO", T.ShortType(), codecs.encode_eco, codecs.decode_eco, "embedding"),
-    FeatureSpec("Opening", T.StringType(), codecs.encode_opening, lambda c: c, "none"),
-    FeatureSpec("TimeControl", T.IntegerType(), codecs.encode_time_control,
-                codecs.decode_time_control, "numeric_log1p"),
-]
-
-FEATURE_COLUMNS = [f.column for f in FEATURES]
-KEPT_TAGS = [f.tag for f in FEATURES]
-
-
-def feature_fields() -> list[T.StructField]:
-    return [T.StructField(f.column, f.data_type) for f in FEATURES]
+# Tag in an archive -> column of the games table.
+KEPT_TAGS = {
+    "Result": "result",
+    "WhiteElo": "white_elo",
+    "BlackElo": "black_elo",
+    "ECO": "eco",
+    "Opening": "opening",
+    "TimeControl": "time_control",
+}
+FEATURE_COLUMNS = list(KEPT_TAGS.values())
 
 
 def encode_columns(df: DataFrame, keep: list[str]) -> DataFrame:
-    """Encode raw tag-text columns (named like the stored columns) in one select."""
-    return df.select(*keep, *[f.encode(F.col(f.column)).cast(f.data_type).alias(f.column) for f in FEATURES])
+    """The ``keep`` columns, and every tag's text (in the column named for it) as its stored value."""
+    return df.select(
+        *keep,
+        codecs.encode_result("result").alias("result"),
+        codecs.encode_elo("white_elo").alias("white_elo"),
+        codecs.encode_elo("black_elo").alias("black_elo"),
+        codecs.encode_eco("eco").alias("eco"),
+        F.col("opening").cast("string").alias("opening"),
+        codecs.encode_time_control("time_control").alias("time_control"))
 
 
 def decode_columns(df: DataFrame, keep_before: list[str], keep_after: list[str]) -> DataFrame:
-    """Decode every stored feature column to readable text in one select."""
-    return df.select(*keep_before, *[f.decode(F.col(f.column)).alias(f.column) for f in FEATURES], *keep_after)
+    """Stored values as readable text, between the given columns."""
+    return df.select(
+        *keep_before,
+        codecs.decode_result("result").alias("result"),
+        F.col("white_elo").cast("string").alias("white_elo"),
+        F.col("black_elo").cast("string").alias("black_elo"),
+        codecs.decode_eco("eco").alias("eco"),
+        "opening",
+        codecs.decode_time_control("time_control").alias("time_control"),
+        *keep_after)

@@ -22,9 +22,9 @@ MIN_GAMES_FOR_RATES = 100  # openings need strictly more games than this
 # first match wins and a NULL difference falls through to the last label.
 ELO_DIFF_BUCKETS = [
     ("< -200", lambda d: d < -200),
-    ("-200 to -50", lambda d: d.between(-200, -50)),
-    ("-50 to 50", lambda d: d.between(-50, 50)),
-    ("50 to 200", lambda d: d.between(50, 200)),
+    ("-200 to -50", lambda d: d <= -50),
+    ("-50 to 50", lambda d: d <= 50),
+    ("50 to 200", lambda d: d <= 200),
 ]
 ELO_DIFF_OTHER = "> 200"
 

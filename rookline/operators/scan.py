@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookline.functions import codecs
-from rookline.functions.registry import FEATURES, KEPT_TAGS, encode_columns
+from rookline.functions.registry import KEPT_TAGS, encode_columns
 from rookline.session import checkpoint_root
 
 # Line numbers per block: 2**18 lines bound the sort inside one window
@@ -55,10 +55,10 @@ OTHER_LINE = "~"
 def _tag_line_pattern(tags: list[str]) -> str:
     """A line holding one of ``tags`` once surrounding white space is set aside;
     anchored at the start, so move lines fail on their first character."""
-    return "^\\s*\\[(" + "|".join(tags) + ") \".*\"\\]\\s*$"
+    return "(?s)^\\s*\\[(" + "|".join(tags) + ") \".*\"\\]\\s*$"
 
 
-_KEPT_TAG_LINE = _tag_line_pattern(KEPT_TAGS)
+_KEPT_TAG_LINE = _tag_line_pattern([*KEPT_TAGS])
 _BLANK_LINE = "^\\s*$"
 
 
@@ -86,7 +86,7 @@ def header_view(lines: DataFrame, extra_tags: list[str] | None = None) -> DataFr
     boundaries, emptiness and header blocks are unchanged, but the moves,
     the bulk of the bytes, never reach a shuffle.
     """
-    pattern = _tag_line_pattern(KEPT_TAGS + list(extra_tags)) if extra_tags else _KEPT_TAG_LINE
+    pattern = _tag_line_pattern([*KEPT_TAGS, *extra_tags]) if extra_tags else _KEPT_TAG_LINE
     keep = F.col("line").rlike(pattern) | F.col("line").rlike(_BLANK_LINE)
     return lines.withColumn("line", F.when(keep, F.col("line")).otherwise(F.lit(OTHER_LINE)))
 
@@ -182,7 +182,7 @@ def parse_headers(records: DataFrame, keys: list[str] | None = None) -> DataFram
     """Raw text of the six kept tags of every record, one column per feature."""
     keys = keys if keys is not None else ["dataset", "first_line_no"]
     header = header_block(F.col("pgn"))
-    return records.select(*keys, *[tag_value(header, f.tag).alias(f.column) for f in FEATURES])
+    return records.select(*keys, *[tag_value(header, tag).alias(column) for tag, column in KEPT_TAGS.items()])
 
 
 def encode_records(records: DataFrame, keys: list[str] | None = None) -> DataFrame:

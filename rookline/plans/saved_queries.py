@@ -16,26 +16,20 @@ _FOLDER = "saved"
 
 
 class UnknownQuery(KeyError):
-    """A saved query name that does not exist; the message lists the valid names."""
+    """No saved query has the name asked for; the message lists those there are."""
 
 
-def snake_to_kebab(name: str) -> str:
-    return name.replace("_", "-")
-
-
-def kebab_to_snake(name: str) -> str:
-    return name.replace("-", "_")
-
-
-def query_names() -> list[str]:
-    folder = resources.files(__package__).joinpath(_FOLDER)
-    return sorted(snake_to_kebab(p.name[:-4]) for p in folder.iterdir() if p.name.endswith(".sql"))
+def saved_files() -> dict:
+    """Name of every saved query (its file's name with hyphens) and the file."""
+    files = resources.files(__package__).joinpath(_FOLDER).iterdir()
+    return {file.name.removesuffix(".sql").replace("_", "-"): file for file in files if file.name.endswith(".sql")}
 
 
 def query_text(name: str) -> str:
-    if name not in query_names():
-        raise UnknownQuery(f"Unknown query name {name}. Available queries: {query_names()}")
-    return resources.files(__package__).joinpath(_FOLDER, f"{kebab_to_snake(name)}.sql").read_text()
+    files = saved_files()
+    if name not in files:
+        raise UnknownQuery(f"no saved query is called {name!r}; choose one of {', '.join(sorted(files))}")
+    return files[name].read_text()
 
 
 def run_saved(spark: SparkSession, games: DataFrame, datasets: DataFrame, name: str,

@@ -63,3 +63,12 @@ def test_restaged_archives_scan_the_same(spark, sf_tiny):
     direct = scan.scan_records(archives.read_archive_lines(spark, f"{folder}/zst/*.pgn.zst"))
     again = scan.scan_records(restaged)
     assert sorted(direct.collect()) == sorted(again.collect())
+
+
+def test_only_line_feeds_end_lines(spark, tmp_path):
+    """A bare carriage return stays in its line, and bytes that aren't UTF-8 are replaced (text made up)."""
+    path = str(tmp_path / "rated_standard_2030-01.pgn.zst")
+    with open(path, "wb") as file:
+        file.write(zstandard.ZstdCompressor().compress(b"A\rB\nC\xffD\n"))
+    got = archives.read_archive_lines(spark, path).orderBy("line_no").collect()
+    assert [r["line"] for r in got] == ["A\rB", "C\ufffdD"]

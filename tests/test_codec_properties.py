@@ -11,22 +11,22 @@ INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 WS = " \t\n\x0b\f\r"
 
 
-def whole_integer(text):
+def whole_integer(text, limited=True):
     if text is None:
         return None
     s = text.strip(WS)
     if not re.fullmatch(r"[+-]?[0-9]+", s):
         return None
     v = int(s)
-    return v if INT_MIN <= v <= INT_MAX else None
+    return v if not limited or INT_MIN <= v <= INT_MAX else None
 
 
 def time_control(text):
     if text is None:
         return None
     parts = text.split("+")
-    base = whole_integer(parts[0])
-    inc = whole_integer(parts[1]) if len(parts) > 1 else 0
+    base = whole_integer(parts[0], limited=False)
+    inc = whole_integer(parts[1], limited=False) if len(parts) > 1 else 0
     if base is None or inc is None:
         return None
     total = base + 40 * inc
@@ -39,7 +39,7 @@ def eco(text):
     return (ord(text[0].upper()) - ord("A")) * 100 + int(text[1:])
 
 
-pieces = st.sampled_from(["", "0", "1", "7", "60", "180", "2", "+", "-", " ", "\t", "a", "_", ".", "99999999999",
+pieces = st.sampled_from(["", "0", "1", "7", "60", "180", "2", "+", "-", " ", "\t", "a", "_", ".", "99999999999", "3000000000+-50000000",
                           "A", "e", "C6", "0+", "/"])
 texts = st.one_of(st.none(), st.lists(pieces, max_size=6).map("".join))
 

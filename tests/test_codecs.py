@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from rookline.functions import codecs
 from rookline.functions.arith import rounded_ratio
-from rookline.functions.registry import FEATURE_COLUMNS, mixed_to_snake
+from rookline.functions.registry import FEATURE_COLUMNS, KEPT_TAGS
 
 
 def _map(spark, fn, values, dtype=T.StringType()):
@@ -68,7 +68,5 @@ def test_rounded_ratio_halves_away_from_zero(spark, num, den, places, expected):
 
 
 def test_registry_names():
-    assert mixed_to_snake("WhiteElo") == "white_elo"
-    assert mixed_to_snake("ECO") == "eco"
-    assert mixed_to_snake("TimeControl") == "time_control"
+    assert KEPT_TAGS["WhiteElo"] == "white_elo"
     assert FEATURE_COLUMNS == ["result", "white_elo", "black_elo", "eco", "opening", "time_control"]

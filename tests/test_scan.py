@@ -79,17 +79,25 @@ def test_garbage_record_is_all_null(spark):
 
 
 def test_encoded_vectors(spark):
-    # Made-up games in the shapes of real ones.
+    # Games made up for the test: all tags, an odd time control, and most tags absent.
     rows = [
-        '[Event "Rated Rapid game"]', '[Result "1-0"]', '[WhiteElo "960"]', '[BlackElo "937"]', '[ECO "C60"]',
-        '[Opening "Ruy López"]', '[TimeControl "600+0"]', "", "1. e4 { [%eval 0.2] } 1-0", "",
-        '[Event "Rated Bullet game"]', '[Result "0-1"]', '[WhiteElo "2087"]', '[BlackElo "1969"]',
-        '[ECO "B40"]', '[Opening "Sicilian Defense: Kan, 5. Bd3"]', '[TimeControl "60+0"]', "", "1. e4 0-1", "",
-        '[Event "Casual"]', '[Result "1/2-1/2"]', '[ECO "A00"]', '[TimeControl "300+0"]', "", "1. a3 1/2-1/2",
+        '[Event "Club evening"]', '[Result "1/2-1/2"]', '[WhiteElo "1701"]', '[BlackElo "1688"]', '[ECO "D37"]',
+        '[Opening "Queen\'s Gambit"]', '[TimeControl "900+10"]', "", "1. d4 d5 1/2-1/2", "",
+        '[Event "Simul"]', '[Result "1-0"]', '[WhiteElo "2410"]', '[BlackElo "?"]', '[ECO "e99"]',
+        '[Opening "King\'s Indian"]', '[TimeControl "3000000000+-50000000"]', "", "1. d4 Nf6 1-0", "",
+        '[Event "Blitz"]', '[Result "0-1"]', "", "1. g4 0-1",
     ]
     got = sorted(scan.encoded_games(_lines_df(spark, rows)).collect(), key=lambda r: r["first_line_no"])
     assert [(r["result"], r["white_elo"], r["black_elo"], r["eco"], r["time_control"]) for r in got] == [
-        (2, 960, 937, 260, 600), (0, 2087, 1969, 140, 60), (1, None, None, 0, 300)]
+        (1, 1701, 1688, 337, 1300), (2, 2410, None, 499, 1000000000), (0, None, None, None, None)]
+
+
+@pytest.mark.parametrize("control", ["\r", "\x0b", "\x85", "\u2028", "\u2029"])
+def test_control_characters_stay_in_values(spark, control):
+    # An opening name made up to hold a character that some parsers take for a line end.
+    lines = _lines_df(spark, ['[Event "x"]', f'[Opening "A{control}B"]', "", "1. e4 *"])
+    assert scan.parsed_games(lines).first()["opening"] == f"A{control}B"
+    assert scan.parse_headers(scan.scan_records(lines)).first()["opening"] == f"A{control}B"
 
 
 BRUTE_FORCE = """

@@ -88,3 +88,12 @@ def test_refresh_keeps_ids(spark, store, sf_tiny):
     per = {r["dataset_id"]: r["count"] for r in store.games().groupBy("dataset_id").count().collect()}
     for row in store.datasets().where(F.col("name").startswith("rated_standard_2024")).collect():
         assert per[row["id"]] == row["game_count"]
+
+
+def test_new_ids_are_above_those_of_orphan_games(spark, sf_tiny, tmp_path):
+    """Games stored under an id that the registry lacks don't join a new dataset."""
+    store = GameStore(spark, str(tmp_path / "store")).open()
+    orphan = read_table(spark, sf_tiny, "games").limit(1).drop("id").withColumn("dataset_id", F.lit(7))
+    store.append_games(orphan, [7])
+    added = store.register(spark.createDataFrame([("rated_standard_2030-01",)], "name string")).first()
+    assert added["id"] == 8

@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
     args = parser.parse_args(argv)
-    spark = build_session(args.master, shuffle_partitions=200 if args.master is None else 8)
+    spark = build_session(args.master)
     result = find_job(args.job)(spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -36,7 +36,8 @@ def complete_rows(games: DataFrame) -> DataFrame:
 
 def numeric_input(name: str, source: Column | None = None) -> Column:
     c = (F.col(name) if source is None else source).cast("double")
-    return F.log1p(c) if name in LOG1P else c
+    # A stored time control may be negative (-5+0); it counts as no time, so that every input is finite.
+    return F.log1p(F.greatest(c, F.lit(0.0))) if name in LOG1P else c
 
 
 def fit_scaler(rows: DataFrame) -> DataFrame:

@@ -24,18 +24,22 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str | None = "local[*]", app_name: str = "rookline", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app_name: str = "rookline", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
     ``master=None`` leaves the master to ``spark-submit`` or the cluster's
-    configuration.
+    configuration. The number of shuffle partitions is the cluster's too unless
+    it is given; a local master gets 8.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(SESSION_DEFAULTS)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is None and (master or "").startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -48,13 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this is a distributed file system path every executor can
-    reach. Only when the session names none (a local run or a test) is a
-    fresh local folder taken and registered as the checkpoint directory.
+    reach. When a local session names none, a fresh local folder is taken and
+    registered as the checkpoint directory; on a cluster that is an error, as
+    executors could not see each other's files there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="rookline-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

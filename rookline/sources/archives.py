@@ -46,13 +46,16 @@ def archive_for_dataset(dataset: Column) -> Column:
 
 
 def read_archive_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Archive files as ``(archive, line_no, line)`` rows, in file order."""
+    """Archive files as ``(archive, line_no, line)`` rows, in file order.
+
+    Only a line feed ends a line. Bytes that aren't UTF-8 become U+FFFD.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(paths)
+    raw = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(paths, lineSep="\n")
     return raw.select(
         F.col("_metadata.file_name").alias("archive"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
+        F.make_valid_utf8("value").alias("line"),
     ).select(*[F.col(f.name).cast(f.dataType) for f in PGN_LINES_SCHEMA.fields])
 
 

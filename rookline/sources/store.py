@@ -124,11 +124,13 @@ class GameStore:
         current = self.datasets()
         fresh = names.select("name").where(F.col("name").isNotNull()).distinct() \
             .join(current.select("name"), "name", "left_anti")
-        top = current.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+        # Games may be stored under ids that the registry no longer (or never) held.
+        used = current.select("id").unionByName(self._entries().select(F.col("dataset_id").alias("id")))
+        top = used.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
         # The registry holds one row per archive month, so numbering the new
         # names in one ordered window is a tiny single-task step.
         numbered = fresh.select(
-            (top + F.row_number().over(Window.orderBy("name"))).cast("int").alias("id"),
+            (F.lit(top) + F.row_number().over(Window.orderBy("name"))).cast("int").alias("id"),
             "name",
             F.localtimestamp().alias("ingested_at"),
             F.lit(None).cast("long").alias("game_count"),
@@ -184,6 +186,13 @@ class GameStore:
         marker = f"/games/b={tag}-"
         return any(marker in p for p, _ in self.manifest())
 
+    def drop_batches(self, tag: str) -> None:
+        """Remove the batches whose tag is, or begins with, ``tag``."""
+        current = self._read_version("manifest", MANIFEST_SCHEMA)
+        marked = F.contains("path", F.lit(f"/games/b={tag}-"))
+        if not current.where(marked).isEmpty():
+            self._write_version("manifest", current.where(~marked), MANIFEST_SCHEMA)
+
     def attach_games(self, path: str) -> None:
         """Make an existing Parquet games table part of the store, without a copy."""
         self._add_entries(self._entries_of(path))

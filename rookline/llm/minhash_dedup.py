@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -34,7 +35,8 @@ from rookline.llm.words import Memo, lower_words, mix, shingle_hashes, word_hash
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 85  # per cent
 BANDS, ROWS = 21, 6  # at a similarity of 0.85 about one pair in 20,000 shares no band
-ELEMENTS_AT_ONCE = 1 << 16
+ELEMENTS_AT_ONCE = 1 << 16  # shingles whose signatures are drawn together
+BLOCK_ROWS = 1024            # texts of one band compared in one task
 
 
 def signatures(sets: list[np.ndarray], slots: int = BANDS * ROWS) -> np.ndarray:
@@ -138,6 +140,32 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, min_similarity: int, shingle_
     return with_texts.where(similar("text_a", "text_b")).select("a", "b")
 
 
+def _links_across(apart: DataFrame, min_similarity: int, shingle_words: int) -> DataFrame:
+    """Links between groups within each band, ``(a, b)``: one for each stray member and group it links to.
+
+    Texts are compared where they meet; every two blocks of a large band meet in a task of their own.
+    """
+    def compare(band: pd.DataFrame) -> pd.DataFrame:
+        sets = [shingle_hashes(word_hashes(lower_words(text.encode())), shingle_words) for text in band["text"]]
+        ids, group, sizes = band["id"].to_numpy(), band["group"].to_numpy(), np.array([len(x) for x in sets])
+        elements, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        found = []
+        for stray in np.flatnonzero(group != band["largest"].iat[0]):
+            place = np.minimum(np.searchsorted(sets[stray], elements), sizes[stray] - 1)
+            common = np.bincount(owner[sets[stray][place] == elements], minlength=len(sets))
+            near = 100 * common >= min_similarity * (sizes + sizes[stray] - common)
+            near = np.flatnonzero(near & (group != group[stray]))
+            found += [(ids[stray], ids[near[at]]) for at in np.unique(group[near], return_index=True)[1]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    parts = F.expr(f"cast(ceil(n / {BLOCK_ROWS}) as int)")
+    blocks = apart.withColumn("block", F.pmod(F.xxhash64("id"), parts).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return blocks.select("id", "group", "largest", "text", "band", "bucket", F.least("block", "other").alias("low"),
+                         F.greatest("block", "other").alias("high")) \
+        .groupBy("band", "bucket", "low", "high").applyInPandas(compare, "a long, b long")
+
+
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                           min_similarity: int = MIN_SIMILARITY, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Groups of near-duplicate texts, one row per row of ``docs``.
@@ -156,14 +184,16 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
         F.min(F.struct("key", "text_hash")).alias("row"), F.min("key").alias("key"), F.first("bands").alias("bands"))
     classes = stored(classes, "text-classes")
 
-    # Bands with more than one member; each has a pivot, another one in every band.
+    # Bands with more than one member. Each has a pivot: the member whose bands are the fullest,
+    # which in a group of copies is the one most like all others.
     members = classes.select("id", F.posexplode("bands").alias("band", "bucket"))
-    turned = F.col("id").bitwiseXOR(F.xxhash64("band"))
-    pivots = members.groupBy("band", "bucket").agg(F.min(turned).alias("least"), F.count("*").alias("n")).where("n > 1") \
-        .select("band", "bucket", F.col("least").bitwiseXOR(F.xxhash64("band")).alias("pivot"))
-    shared = stored(members.join(pivots, ["band", "bucket"]), "shared-bands")
-    near_pivot = stored(shared.where("id <> pivot").select(
-        F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct(), "pivot-pairs")
+    sizes = members.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(members.join(sizes, ["band", "bucket"]), "shared-bands")
+    fullness = shared.groupBy("id").agg(F.sum("n").alias("fullness"))
+    pivots = shared.join(fullness, "id").groupBy("band", "bucket") \
+        .agg(F.max_by("id", F.struct("fullness", "id")).alias("pivot"))
+    near_pivot = shared.join(pivots, ["band", "bucket"]).where("id <> pivot") \
+        .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
 
     suspects = shared.select("id").distinct().join(classes.select("id", "row"), "id").select("id", "row.*")
     read = texts.alias("t").join(suspects.alias("s"), F.col("t.key").eqNullSafe(F.col("s.key"))
@@ -171,19 +201,15 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     full = stored(read.dropDuplicates(["id"]), "suspect-texts")
     links = stored(_confirmed(near_pivot, full, min_similarity, shingle_words), "near-links")
 
-    # What a band still holds apart: its members outside the largest group, with all others.
+    # What a band of three or more still holds apart: members outside its largest group, with all others.
     groups = connected_components(links)
-    placed = shared.join(groups, F.col("id") == F.col("node"), "left") \
-        .select("band", "bucket", "id", F.coalesce("component", "id").alias("group"))
-    largest = placed.groupBy("band", "bucket", "group").agg(F.count("*").alias("n")) \
-        .groupBy("band", "bucket").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups")) \
+    placed = shared.where("n > 2").join(groups, F.col("id") == F.col("node"), "left") \
+        .select("band", "bucket", "id", "n", F.coalesce("component", "id").alias("group"))
+    largest = placed.groupBy("band", "bucket", "group").agg(F.count("*").alias("k")) \
+        .groupBy("band", "bucket").agg(F.max_by("group", F.struct("k", "group")).alias("largest"), F.count("*").alias("groups")) \
         .where("groups > 1").select("band", "bucket", "largest")
-    apart = stored(placed.join(largest, ["band", "bucket"]), "bands-apart")
-    stray = apart.where("group <> largest").select("band", "bucket", F.col("id").alias("x"), F.col("group").alias("other"))
-    rest = apart.join(stray, ["band", "bucket"]).where("group <> other") \
-        .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct() \
-        .join(near_pivot, ["a", "b"], "left_anti")
-    links = links.unionByName(_confirmed(rest, full, min_similarity, shingle_words))
+    apart = placed.join(largest, ["band", "bucket"]).join(full, "id")
+    links = links.unionByName(_links_across(apart, min_similarity, shingle_words))
 
     named = classes.select("id", "key").join(connected_components(links), F.col("id") == F.col("node"), "left") \
         .select("id", "key", F.coalesce("component", "id").alias("group"))

@@ -2,8 +2,8 @@
 
 Each round every node names its smallest neighbour (or itself) as its parent,
 and the graph shrinks to the parents. "Smallest" goes by a hash that changes
-from round to round, so chains and stars shrink alike, and a handful of rounds
-is enough. All steps are partial aggregations and joins, so a node with very
+every second round: two rounds with one order close a star of any size, and the
+change of order keeps chains short, so a handful of rounds is enough. All steps are partial aggregations and joins, so a node with very
 many edges is no burden to a single task.
 """
 
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     rounds = []
     while not links.isEmpty():
-        turn = F.lit(len(rounds))
+        turn = F.lit(len(rounds) // 2)
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min_by("b", F.xxhash64("b", turn)).alias("b"))
         parents = stored(least.select(F.col("a").alias("child"), F.when(

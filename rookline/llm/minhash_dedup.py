@@ -141,27 +141,26 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, min_similarity: int, shingle_
 
 
 def _links_across(apart: DataFrame, min_similarity: int, shingle_words: int) -> DataFrame:
-    """Links between groups within each band, ``(a, b)``: one for each stray member and group it links to.
+    """Pairs of groups ``(a, b)`` that a link within some band connects.
 
     Texts are compared where they meet; every two blocks of a large band meet in a task of their own.
     """
     def compare(band: pd.DataFrame) -> pd.DataFrame:
         sets = [shingle_hashes(word_hashes(lower_words(text.encode())), shingle_words) for text in band["text"]]
-        ids, group, sizes = band["id"].to_numpy(), band["group"].to_numpy(), np.array([len(x) for x in sets])
+        group, sizes = band["group"].to_numpy(), np.array([len(x) for x in sets])
         elements, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
         found = []
         for stray in np.flatnonzero(group != band["largest"].iat[0]):
             place = np.minimum(np.searchsorted(sets[stray], elements), sizes[stray] - 1)
             common = np.bincount(owner[sets[stray][place] == elements], minlength=len(sets))
             near = 100 * common >= min_similarity * (sizes + sizes[stray] - common)
-            near = np.flatnonzero(near & (group != group[stray]))
-            found += [(ids[stray], ids[near[at]]) for at in np.unique(group[near], return_index=True)[1]]
+            found += [(group[stray], other) for other in np.unique(group[near]) if other != group[stray]]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     parts = F.expr(f"cast(ceil(n / {BLOCK_ROWS}) as int)")
     blocks = apart.withColumn("block", F.pmod(F.xxhash64("id"), parts).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return blocks.select("id", "group", "largest", "text", "band", "bucket", F.least("block", "other").alias("low"),
+    return blocks.select("group", "largest", "text", "band", "bucket", F.least("block", "other").alias("low"),
                          F.greatest("block", "other").alias("high")) \
         .groupBy("band", "bucket", "low", "high").applyInPandas(compare, "a long, b long")
 
@@ -209,10 +208,12 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
         .groupBy("band", "bucket").agg(F.max_by("group", F.struct("k", "group")).alias("largest"), F.count("*").alias("groups")) \
         .where("groups > 1").select("band", "bucket", "largest")
     apart = placed.join(largest, ["band", "bucket"]).join(full, "id")
-    links = links.unionByName(_links_across(apart, min_similarity, shingle_words))
+    merged = connected_components(_links_across(apart, min_similarity, shingle_words))
 
-    named = classes.select("id", "key").join(connected_components(links), F.col("id") == F.col("node"), "left") \
-        .select("id", "key", F.coalesce("component", "id").alias("group"))
+    named = classes.select("id", "key")
+    for step, start in ((groups, "id"), (merged, "group")):
+        named = named.join(step, F.col(start) == F.col("node"), "left") \
+            .select("id", "key", F.coalesce("component", start).alias("group"))
     smallest = named.groupBy("group").agg(F.min("key").alias("component_id"))
     named = named.join(smallest, "group").select(F.col("id").alias("set_id"), "component_id")
     first = F.coalesce("component_id", "key")

@@ -31,6 +31,7 @@ MAX_FILTER_BYTES = 1 << 27  # beyond it entries share bits more often, and rare
 PART_BYTES = 1 << 20        # of the filter, built by one task
 PROBES = 4
 PAIR_WEIGHT = 0.2           # of the pair's share against the single word's
+TOKENS_AT_ONCE = 1 << 16    # of many short texts, scored together
 END = b"\n"                 # the token after a text's last word; never a word itself
 
 
@@ -90,7 +91,7 @@ def build_filter(grams: DataFrame) -> bytearray:
     part = F.pmod(F.shiftrightunsigned("gram", 40), F.lit(parts))
     built = grams.select("gram", "n").repartition(parts, part).mapInArrow(fill, "part long, bits binary")
     filled = bytearray(parts * PART_BYTES)
-    for row in built.toLocalIterator():
+    for row in built.collect():  # MAX_FILTER_BYTES at most
         filled[row["part"] * PART_BYTES:(row["part"] + 1) * PART_BYTES] = row["bits"]
     return filled
 
@@ -122,8 +123,8 @@ def score_texts(docs: DataFrame, is_training: Column, key: str = "doc_id", text:
     words = grams.where("size = 1").select("gram", "n")
     all_tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     norm = all_tokens + 0.5 * (vocabulary + 1)
-    heavy = words.where(F.col("n") * HEAVY_WORDS >= all_tokens).orderBy("gram").toLocalIterator()
-    exact = np.array([(row["gram"], row["n"]) for row in heavy] or [(0, 0)], np.int64)
+    heavy = words.where(F.col("n") * HEAVY_WORDS >= all_tokens).collect()  # HEAVY_WORDS at most
+    exact = np.array(sorted((row["gram"], row["n"]) for row in heavy) or [(0, 0)], np.int64)
     sent = spark.sparkContext.broadcast((exact, build_filter(grams)))
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, rare array<long>")
@@ -133,22 +134,37 @@ def score_texts(docs: DataFrame, is_training: Column, key: str = "doc_id", text:
         exact, filled = sent.value
         filled = np.frombuffer(filled, np.uint8)
 
-        def score(words: list[bytes]) -> dict:
-            tokens = word_hashes([*words, END])
+        def score(texts: list[np.ndarray]) -> pa.Array:
+            """Scores of some texts. Each ends with the end token, which so stands before the next one's first word."""
+            tokens, sizes = np.concatenate(texts), np.array([len(x) for x in texts])
             place = np.minimum(np.searchsorted(exact[:, 0], tokens.view(np.int64)), len(exact) - 1)
             counts = np.where(exact[place, 0] == tokens.view(np.int64), exact[place, 1], 0)
             known = counts > 0
-            base = np.log10((counts[known] + 0.5) / norm).sum()
             about = counts.astype(float)
             about[~known] = approximate_counts(tokens[~known], filled)
             before = np.concatenate([about[-1:], about[:-1]])
             share = np.minimum(approximate_counts(_pairs(tokens), filled) / np.maximum(before, 1), 1)
             weight = np.where(before > 0, PAIR_WEIGHT, 0)
-            return {"n_tokens": len(tokens), "n_known": known.sum(), "base_score": base, "rare": tokens[~known].view(np.int64),
-                    "score": np.log10(weight * share + (1 - weight) * (about + 0.5) / norm).sum()}
+            n_known, base, full = (np.add.reduceat(x, np.cumsum(sizes) - sizes) for x in (
+                known.astype(np.int64), np.where(known, np.log10((counts + 0.5) / norm), 0),
+                np.log10(weight * share + (1 - weight) * (about + 0.5) / norm)))
+            ends = np.concatenate([[0], np.cumsum(sizes - n_known)])
+            rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[~known].view(np.int64)))
+            return pa.StructArray.from_arrays([*map(pa.array, (sizes, n_known, base, full)), rare], fields=list(fields))
+
+        def scores(texts: pa.Array) -> Iterator[pa.Array]:
+            held, size = [], 0
+            for text in texts:
+                held.append(word_hashes([*lower_words(text.as_py() or b""), END]))
+                size += len(held[-1])
+                if size > TOKENS_AT_ONCE:
+                    yield score(held)
+                    held, size = [], 0
+            if held:
+                yield score(held)
 
         for texts in batches:
-            yield pa.array((score(lower_words(x.as_py() or b"")) for x in texts.cast(pa.binary())), fields)
+            yield pa.concat_arrays([pa.array([], fields), *scores(texts.cast(pa.binary()))])
 
     # Written once, so that row numbers hold for both uses.
     path = scratch_path(spark, "text-scores")

@@ -33,6 +33,14 @@ class SecretRule:
     min_length: int = 0  # shorter secrets are dropped
 
 
+# A private key to its END line, past anything without five dashes in a row. Where that line is missing: the key's
+# header fields and the runs of base64 that follow, of which only one alone on its line may be short.
+BASE64 = "[A-Za-z0-9+/=]"
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+               r"|(?:[\r\n\x20\t]*+(?:Proc-Type|DEK-Info):[^\r\n]*+)*+"
+               rf"(?:[^A-Za-z0-9+/=-]{{1,16}}+{BASE64}{{20,}}+)*+"
+               rf"(?:(?:[\r\n]++[\x20\t]*+|(?:\\r)?\\n){BASE64}++(?![^\r\n\"'\\]))*+)")
+
 RULES = [
     SecretRule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 12),
     SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
@@ -40,7 +48,7 @@ RULES = [
     SecretRule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
 ]
 # Strings (and alternatives of a query) followed up at once; more are not told apart.
 MAX_STRINGS = 16

@@ -3,8 +3,10 @@
 The mix is a row of equally long slots. Slot t gets the t-th point of a
 golden-ratio sequence, and the point's place among the cumulated target shares
 names the source. Such points fill every interval evenly, so any stretch of
-the mix holds the sources in their proportions, and over the whole each source
-gets its share to within a few slots.
+the mix holds the sources in their proportions. Slots have one length whatever
+the size of the corpus; where a source's slots miss its target in the end, the
+last ones are cut or further ones are added, so that even a source smaller than
+a slot gets its share to the word.
 
 Each source's documents are shuffled into one stream of words, cut into blocks
 as long as a slot. The k-th slot of a source takes its k-th block; a stream
@@ -24,7 +26,7 @@ from rookline.llm.storage import stored
 
 WEIGHTS = (5, 2, 1)   # dealt to the sources in order, again and again
 MAX_REPEATS = 3       # passes over a source at most
-SLOTS = 1 << 18       # slots of the whole mix: more give finer blocks
+BLOCK_WORDS = 64      # length of a slot
 SEED = 42             # of the shuffle
 BUCKETS = 2048        # parts of a source's stream, and of the schedule
 CELLS = 4096          # equal parts of the unit interval through which points find their source
@@ -66,8 +68,11 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, cap: int = MAX_RE
                 F.least("most", F.coalesce(F.col("ratio") * F.col("weight"), F.lit(0.0))).alias("target"))
 
 
-def schedule(spark: SparkSession, targets: DataFrame, slots: int) -> DataFrame:
-    """Slots in order: ``(slot, source, rank)``, rank counting a source's slots from 0."""
+def schedule(spark: SparkSession, targets: DataFrame, slots: int, block: int) -> DataFrame:
+    """Slots in order: ``(slot, source, rank, length)``, rank counting a source's slots from 0.
+
+    A source's slots are ``block`` words long but for its last, and add up to its target, rounded up.
+    """
     everything = Window.partitionBy()
     upto = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shares = targets.where("target > 0").select(
@@ -81,16 +86,28 @@ def schedule(spark: SparkSession, targets: DataFrame, slots: int) -> DataFrame:
     drawn = points.join(cells, "cell").where("start <= point and point < stop").select("slot", "source") \
         .withColumn("bucket", F.expr(f"slot div {max(1, slots // BUCKETS)}"))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = drawn.groupBy("source", "bucket").agg(F.count("*").alias("n")) \
-        .select("source", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    counts = drawn.groupBy("source", "bucket").agg(F.count("*").alias("n"))
+    ranks = counts.select("source", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
     inside = Window.partitionBy("source", "bucket").orderBy("slot")
-    return drawn.withColumn("nth", F.row_number().over(inside)).alias("d").join(
+    ranked = drawn.withColumn("nth", F.row_number().over(inside)).alias("d").join(
         ranks.alias("r"), F.col("d.source").eqNullSafe(F.col("r.source")) & (F.col("d.bucket") == F.col("r.bucket"))) \
         .select("slot", "d.source", (F.col("first") + F.col("nth") - 1).alias("rank"))
 
+    # Slots that a source lacks for its target come after the others: a few for each source at most.
+    due = targets.where("target > 0").select("source", F.ceil("target").alias("due"))
+    had = counts.groupBy("source").agg(F.sum("n").alias("n"))
+    added = due.alias("t").join(had.alias("h"), F.col("t.source").eqNullSafe(F.col("h.source")), "left") \
+        .select("t.source", F.coalesce("n", F.lit(0)).alias("n"), F.expr(f"(due - 1) div {block}").alias("last")) \
+        .where("n <= last").select("source", F.explode(F.sequence("n", "last")).alias("rank"))
+    place = F.row_number().over(Window.orderBy("rank", F.col("source").asc_nulls_last()))
+    slotted = ranked.unionByName(added.select((place + F.lit(slots - 1)).cast("long").alias("slot"), "source", "rank"))
+    return slotted.alias("s").join(due.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))) \
+        .select("slot", "s.source", "rank", F.least(F.lit(block), F.col("due") - F.col("rank") * block).alias("length")) \
+        .where("length > 0")
+
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                weights: tuple = WEIGHTS, cap: int = MAX_REPEATS, slots: int = SLOTS, seed: int = SEED) -> DataFrame:
+                weights: tuple = WEIGHTS, cap: int = MAX_REPEATS, block: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
     """How much of each document the mix takes: one row per document.
 
     Returns ``key``, ``digest`` (of key, source and text, to find the row by),
@@ -105,7 +122,6 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
         .withColumn("bucket", F.pmod("digest", F.lit(BUCKETS))), "text-sizes")
     targets = stored(source_targets(sizes, weights, cap), "source-targets")
     total = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
-    block = max(1, -(-total // slots))
 
     # Every document's place in the shuffled stream of its source.
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -125,12 +141,13 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     pieces = placed.withColumn("pass", passes).withColumn("from", F.col("pass") * F.col("source_size") + F.col("start")) \
         .withColumn("rank", F.explode(F.expr(f"sequence(`from` div {block}, (`from` + greatest(size, 1) - 1) div {block})")))
     first, stop = F.greatest(F.col("from"), F.col("rank") * block), F.least(F.col("from") + F.col("size"), (F.col("rank") + 1) * block)
-    pieces = pieces.withColumns({"words": stop - first, "opens": (F.col("size") > 0) & (first == F.col("from"))})
-    slotted = schedule(spark, targets, -(-total // block))
-    has_slot = F.col("slot").isNotNull()
+    pieces = pieces.withColumns({"first": first, "stop": stop})
+    slotted = schedule(spark, targets, -(-total // block), block)
+    words = F.greatest(F.lit(0), F.least("stop", F.col("p.rank") * block + F.col("length")) - F.col("first"))
     return pieces.alias("p").join(slotted.alias("s"), F.col("p.source").eqNullSafe(F.col("s.source"))
                                   & (F.col("p.rank") == F.col("s.rank")), "left") \
+        .withColumn("words", F.when(F.col("slot").isNotNull(), words).otherwise(0)) \
         .groupBy("key", "digest", "size", "source_size", "target", "p.source", "bucket", "row").agg(
-            F.sum(F.when(has_slot, F.col("words")).otherwise(0)).alias("taken"),
-            F.count_if(has_slot & F.col("opens")).alias("copies")) \
+            F.sum("words").alias("taken"),
+            F.count_if((F.col("words") > 0) & (F.col("first") == F.col("from"))).alias("copies")) \
         .select(F.col("key").alias(key), "digest", "size", "source_size", "target", "taken", "copies")

@@ -3,32 +3,37 @@
 A Bloom filter holds each word and word pair of the training texts once for
 every power of two its count reaches; probing with rising powers until one is
 absent gives the count back to within a factor of two, in a few bits per entry.
-The filter is built in parts across the cluster, has a fixed largest size, and
-goes to every worker. A pair's share of its first word's count is mixed with the
+The filter is built in parts across the cluster, as many as its entries need at
+a fixed number of bits each. Every machine gets it as a file, which its workers
+map into memory together, so none has to hold it whole. A pair's share of its first word's count is mixed with the
 second word's own share, so unseen pairs still have a probability.
 
 The base score needs exact word counts. The few words that make up most of any
-text go to the workers with the filter; there are at most ``HEAVY_WORDS`` of
+text go to the workers as a table; there are at most ``HEAVY_WORDS`` of
 them, as each has at least that share of all tokens. Counts of the others are
 joined in, and by the same token none of them is frequent enough to skew a join.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rookline.llm.storage import stored
 from rookline.llm.words import lower_words, mix, word_hashes
 from rookline.session import scratch_path
 
 HEAVY_WORDS = 1 << 17
 BITS_PER_ENTRY = 12
-MAX_FILTER_BYTES = 1 << 27  # beyond it entries share bits more often, and rare pairs look likelier
 PART_BYTES = 1 << 20        # of the filter, built by one task
+PARTS_AT_ONCE = 1 << 7      # held by the driver while it writes the filter's file
 PROBES = 4
 PAIR_WEIGHT = 0.2           # of the pair's share against the single word's
 TOKENS_AT_ONCE = 1 << 16    # of many short texts, scored together
@@ -66,10 +71,15 @@ def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
         .groupBy("size", "gram").agg(F.sum("n").alias("n"))
 
 
-def build_filter(grams: DataFrame) -> bytearray:
-    """The filter over ``(gram, n)``, filled part by part on the cluster."""
+def filter_parts(entries: int) -> int:
+    """Parts of a filter that has ``BITS_PER_ENTRY`` for each of its entries."""
+    return entries * BITS_PER_ENTRY // (8 * PART_BYTES) + 1
+
+
+def build_filter(grams: DataFrame) -> str:
+    """The filter over ``(gram, n)``, filled part by part on the cluster: its file's name in ``SparkFiles``."""
     entries = grams.agg(F.coalesce(F.sum(F.floor(F.log2("n")) + 1), F.lit(0))).first()[0]
-    parts = min(MAX_FILTER_BYTES, entries * BITS_PER_ENTRY // 8) // PART_BYTES + 1
+    parts = filter_parts(entries)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
@@ -89,11 +99,22 @@ def build_filter(grams: DataFrame) -> bytearray:
 
     # The part of _places in SQL: each is filled by a single task, in bounded memory.
     part = F.pmod(F.shiftrightunsigned("gram", 40), F.lit(parts))
-    built = grams.select("gram", "n").repartition(parts, part).mapInArrow(fill, "part long, bits binary")
-    filled = bytearray(parts * PART_BYTES)
-    for row in built.collect():  # MAX_FILTER_BYTES at most
-        filled[row["part"] * PART_BYTES:(row["part"] + 1) * PART_BYTES] = row["bits"]
-    return filled
+    built = stored(grams.select("gram", "n").repartition(parts, part).mapInArrow(fill, "part long, bits binary"), "ngram-filter")
+    name = f"ngram-filter-{uuid.uuid4().hex}"
+    path = os.path.join(SparkFiles.getRootDirectory(), name)  # Spark clears this folder when the session ends
+    with open(path, "wb") as file:
+        file.truncate(parts * PART_BYTES)
+        for first in range(0, parts, PARTS_AT_ONCE):
+            for row in built.where(F.col("part").between(first, first + PARTS_AT_ONCE - 1)).collect():
+                file.seek(row["part"] * PART_BYTES)
+                file.write(row["bits"])
+    grams.sparkSession.sparkContext.addFile(path)
+    return name
+
+
+def open_filter(name: str) -> np.ndarray:
+    """The bytes of a filter, read from its file as they are needed."""
+    return np.asarray(np.memmap(SparkFiles.get(name), np.uint8, "r"))
 
 
 def approximate_counts(grams: np.ndarray, filled: np.ndarray) -> np.ndarray:
@@ -125,14 +146,13 @@ def score_texts(docs: DataFrame, is_training: Column, key: str = "doc_id", text:
     norm = all_tokens + 0.5 * (vocabulary + 1)
     heavy = words.where(F.col("n") * HEAVY_WORDS >= all_tokens).collect()  # HEAVY_WORDS at most
     exact = np.array(sorted((row["gram"], row["n"]) for row in heavy) or [(0, 0)], np.int64)
-    sent = spark.sparkContext.broadcast((exact, build_filter(grams)))
+    sent, name = spark.sparkContext.broadcast(exact), build_filter(grams)
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, rare array<long>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fields = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
                             ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
-        exact, filled = sent.value
-        filled = np.frombuffer(filled, np.uint8)
+        exact, filled = sent.value, open_filter(name)
 
         def score(texts: list[np.ndarray]) -> pa.Array:
             """Scores of some texts. Each ends with the end token, which so stands before the next one's first word."""

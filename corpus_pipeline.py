@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from rookline.llm import bpe_tree, minhash_dedup, quality_ledger, secret_index, source_mix
 from rookline.session import scratch_path, table_path
 
+NEAR_SIMILARITY = 80  # per cent of their shingles that two documents share, for one to be dropped
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the current quality policy keeps."""
@@ -20,7 +22,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near-duplicates; wordless texts stay."""
-    groups = minhash_dedup.group_near_duplicates(docs)
+    groups = minhash_dedup.group_near_duplicates(docs, min_similarity=NEAR_SIMILARITY)
     repeated = groups.where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
     hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
     left = hashed.join(repeated, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_anti")

@@ -76,6 +76,15 @@ def test_training_learns(trained):
     assert store.runs().count() == 1 and store.run_metrics().count() == 6
 
 
+def test_many_blocks_train_like_one(spark, sf_tiny, trained, monkeypatch):
+    _, whole, games = trained
+    monkeypatch.setattr(train, "ROWS_PER_BLOCK", 300)
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="blocks-", dir="/tmp"))
+    result = train.train_model(spark, games, read_table(spark, sf_tiny, "datasets"), store, epochs=2, batch_size=128)
+    assert result.n_rows > 900 and result.steps == 2 * -(-result.n_train // 128)
+    assert whole.steps == 6 * -(-whole.n_train // train.BATCH_SIZE)
+
+
 def test_evaluation_agrees_with_training_metrics(spark, trained):
     store, result, games = trained
     ev = {r["split"]: r for r in scoring.evaluate(scoring.scored_split(spark, games, store)).collect()}

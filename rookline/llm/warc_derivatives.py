@@ -1,7 +1,8 @@
 """Derive metadata and plain-text records from WARC responses.
 
 Every captured response gives two records that point back to it: a
-``metadata`` record with the page's title, language and outgoing links, and a
+``metadata`` record with the page's title, language and outgoing links and the
+response's own headers and payload digest, and a
 ``conversion`` record with its plain text. Both keep the source record's id
 (``WARC-Refers-To``), target, date and digests, so a text can always be traced
 to the capture it comes from.
@@ -14,6 +15,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urljoin
 
@@ -34,6 +36,43 @@ LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
 LINK = re.compile(r"""<(a|img|link|script|iframe)\b[^>]*?\b(?:href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
+CODING = re.compile(rb"^(?:transfer|content)-encoding[ \t]*:([^\r\n]*)", re.M | re.I)
+CHUNK = re.compile(rb"[ \t]*([0-9a-f]+)[^\r\n]*\r?\n", re.I)
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked body; one that isn't chunked (any more) stays as it is."""
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length
+        at += 2 if body[at:at + 2] == b"\r\n" else 0
+    return b"".join(parts) if parts and at >= len(body) else body  # a capture may end early
+
+
+def _inflated(body: bytes) -> bytes:
+    """The content of a gzip or deflate body, as far as it goes; one that isn't compressed stays as it is."""
+    parts, left = [], body
+    while left:
+        unpack = zlib.decompressobj(47)  # either header
+        try:
+            parts.append(unpack.decompress(left))
+        except zlib.error:
+            break
+        left = unpack.unused_data
+    return b"".join(parts) if parts else body
+
+
+def decoded_body(head: bytes, body: bytes) -> bytes:
+    """The page's bytes, without the codings that the HTTP headers name."""
+    codings = b",".join(CODING.findall(head)).lower()
+    if b"chunked" in codings:
+        body = _joined_chunks(body)
+    return _inflated(body) if b"gzip" in codings or b"deflate" in codings else body
+
 
 def block_digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
@@ -64,13 +103,16 @@ def page_metadata(page: str, target: str) -> str:
 def derive(record_id: str | None, target: str | None, date: str | None, block: bytes | None) -> list[tuple]:
     """The two derived records of one response, in the order of ``FIELDS``."""
     head, _, payload = (block or b"").partition(b"\r\n\r\n")
-    charset = CHARSET.search(head) or CHARSET.search(payload[:1024])
+    body = decoded_body(head, payload)
+    charset = CHARSET.search(head) or CHARSET.search(body[:1024])
     try:
-        page = payload.decode(charset[1].decode() if charset else "utf-8", errors="replace")
+        page = body.decode(charset[1].decode() if charset else "utf-8", errors="replace")
     except LookupError:  # an unknown character set
-        page = payload.decode(errors="replace")
+        page = body.decode(errors="replace")
+    source = [f"source-header: {line}\r\n" for line in head.decode("latin-1").splitlines() if line.strip()]
+    source += [f"source-payload-digest: {block_digest(payload)}\r\n"] if block else []
     records = []
-    for kind, media, content in (("metadata", "application/warc-fields", page_metadata(page, target or "")),
+    for kind, media, content in (("metadata", "application/warc-fields", page_metadata(page, target or "") + "".join(source)),
                                  ("conversion", "text/plain", page_text(page))):
         made = content.encode(errors="replace")
         # The id follows from the source, so a repeated run names its records alike.

@@ -82,21 +82,26 @@ def _keys(words: np.ndarray, radius: int) -> np.ndarray:
     return np.stack([bits[:, a:b] @ (np.int64(1) << np.arange(b - a)) for a, b in zip(edges, edges[1:])], 1)
 
 
-def _compare(bucket: pd.DataFrame, table: int, radius: int) -> pd.DataFrame | None:
-    """Neighbours among a bucket's rows, or between its two parts."""
-    words = np.stack(bucket["fingerprint"]).astype(np.int64).view(np.uint64)
-    parts, copies, keys = bucket["part"].to_numpy(), bucket["copies"].to_numpy(), _keys(words, radius)
-    apart = np.zeros((len(words), len(words)), np.uint16)
-    for word in words.T:
-        apart += np.bitwise_count(word[:, None] ^ word)
-    near = apart <= radius
-    np.fill_diagonal(near, False)
-    if bucket["low"].iat[0] != bucket["high"].iat[0]:  # neighbours within one part are found elsewhere
-        near &= parts[:, None] != parts
-    rows, others = np.nonzero(near)
-    first = (keys[rows] == keys[others]).argmax(1) == table  # who meets in several tables counts in the first
-    found = np.bincount(rows[first], copies[others[first]], len(words)).astype(np.int64)
-    return bucket.assign(near=found)[["fingerprint", "near"]][found > 0] if found.any() else None
+def _compare(group: pd.DataFrame, radius: int) -> pd.DataFrame:
+    """Neighbours within the buckets of one table, or between two parts of a bucket."""
+    group = group.sort_values("bucket", ignore_index=True)
+    words = np.stack(group["fingerprint"]).astype(np.int64).view(np.uint64)
+    buckets, parts, copies = (group[name].to_numpy() for name in ("bucket", "part", "copies"))
+    table, keys = group["table"].iat[0], _keys(words, radius)
+    two_parts = group["low"].iat[0] != group["high"].iat[0]  # neighbours within one part are found elsewhere
+    near = np.zeros(len(group), np.int64)
+    for step in range(1, len(group)):  # every row with the one so many places on, while buckets are that large
+        rows = np.flatnonzero(buckets[:-step] == buckets[step:])
+        if not len(rows):
+            break
+        if two_parts:
+            rows = rows[parts[rows] != parts[rows + step]]
+        rows = rows[np.bitwise_count(words[rows] ^ words[rows + step]).sum(1) <= radius]
+        # Who meets in several tables counts in the first.
+        rows = rows[(keys[rows] == keys[rows + step]).argmax(1) == table]
+        near[rows] += copies[rows + step]
+        near[rows + step] += copies[rows]
+    return group.assign(near=near).loc[near > 0, ["fingerprint", "near"]]
 
 
 def count_neighbours(fingerprints: DataFrame, column: str = "fingerprint", radius: int = RADIUS) -> DataFrame:
@@ -126,12 +131,7 @@ def count_neighbours(fingerprints: DataFrame, column: str = "fingerprint", radiu
     # A bucket in one part shares its task with others; each pair of parts of a larger one has its own.
     met = met.withColumn("task", F.when(F.col("parts") == 1, F.pmod("bucket", F.lit(TASK_BUCKETS))).otherwise(F.col("bucket")))
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        found = [_compare(rows, where[0], radius) for where, rows in group.groupby(["table", "bucket"], sort=False) if len(rows) > 1]
-        found = [x for x in found if x is not None]
-        return pd.concat(found) if found else pd.DataFrame({"fingerprint": [], "near": []}, dtype=object)
-
     near = met.select("fingerprint", "copies", "table", "bucket", "part", "low", "high", "task", "parts") \
-        .groupBy("table", "task", "parts", "low", "high").applyInPandas(compare, "fingerprint array<long>, near long")
+        .groupBy("table", "task", "parts", "low", "high").applyInPandas(lambda group: _compare(group, radius), "fingerprint array<long>, near long")
     return classes.join(near.groupBy("fingerprint").agg(F.sum("near").alias("near")), "fingerprint", "left") \
         .select("fingerprint", (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_near"))

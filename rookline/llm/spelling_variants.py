@@ -4,8 +4,9 @@ Comparing every two words is out of the question, so each word keeps its rarest
 bigrams, three of them (its prefix), and two of these that don't overlap (its
 pivots). One edit leaves one pivot intact, and everything on one side of it too.
 So for any two words one edit apart, a pivot of the one is in the prefix of the
-other, with the same beginning before it or the same ending after it; words that
-share such a stretch are compared in full.
+other, with the same beginning before it or the same ending after it. In what
+remains of the word, the letters nearest to that stretch or those farthest from
+it are the same as well. Words that share all this are compared in full.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookline.llm.storage import stored
@@ -27,13 +28,19 @@ DOMINANCE = 2        # how many times as frequent a word's form must be
 GRAM = 2
 PIVOTS = 2           # one more than the edits between two spellings
 PREFIX = GRAM * (PIVOTS - 1) + 1
+NEIGHBOURS = 2       # letters compared on either end of a word's remainder
 GRAM_SLOTS = 1 << 16  # bigrams share a frequency by hash, so the table stays small for any alphabet
 
 
+def lower_ascii(word: Column) -> Column:
+    """A-Z in lower case; letters with accents stay as they are."""
+    return F.when(F.octet_length(word) == F.char_length(word), F.lower(word)).otherwise(F.translate(word, UPPER, LOWER))
+
+
 def count_words(docs: DataFrame, text: str = "text", min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
     """``(word, n)``: runs of Latin letters, A-Z in lower case, long and frequent enough. A NULL text has none."""
-    runs = F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
-    return docs.select(F.explode(runs).alias("word")).where(F.char_length("word") >= min_length) \
+    runs = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    return docs.select(F.explode(runs).alias("word")).where(F.char_length("word") >= min_length).select(lower_ascii(F.col("word")).alias("word")) \
         .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 
 
@@ -64,6 +71,20 @@ def choose_pivots(prefix: list[tuple[tuple[int, int], int]]) -> list[int]:
     return best[-1][PIVOTS][1]
 
 
+def shared_stretches(word: str, place: int) -> list[str]:
+    """What a word has in common with any other that is one edit away and has the bigram at ``place`` too.
+
+    The edit comes after the bigram (``<``) or before it (``>``).
+    """
+    keys = []
+    for side, same, rest in (("<", word[:place + GRAM], word[place + GRAM:]), (">", word[place:][::-1], word[:place][::-1])):
+        if len(rest) <= 2 * NEIGHBOURS:  # either word's remainder may be too short to have both ends
+            keys.append(f"{side}{same}")
+        if len(rest) >= 2 * NEIGHBOURS:
+            keys += [f"{side}{same}+{rest[:NEIGHBOURS]}", f"{side}{same}-{rest[-NEIGHBOURS:]}"]
+    return keys
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """``(word, n, near, near_n)`` for every two words that differ by exactly one letter, in both directions."""
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +106,7 @@ def near_words(words: DataFrame) -> DataFrame:
                 prefix, (count, slot) = rare_prefix(word, counts.value)
                 pivots, places = choose_pivots(prefix), [place for _, place in prefix]
                 rows.append({"last": count * GRAM_SLOTS + slot, **{
-                    name: [*(f"<{word[:place + GRAM]}" for place in at), *(f">{word[place:]}" for place in at)]
+                    name: [key for place in at for key in shared_stretches(word, place)]
                     for name, at in (("pivots", pivots), ("prefix", places))}})
             yield pa.array(rows, pa.struct([("last", pa.int64()), ("pivots", pa.list_(pa.string())), ("prefix", pa.list_(pa.string()))]))
 

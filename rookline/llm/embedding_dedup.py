@@ -37,15 +37,15 @@ BLOCK_ROWS = 1024      # vectors of one bucket compared at once
 def fit_rotations(sample: np.ndarray, bits: int, seed: int = 42) -> np.ndarray:
     """A projection of unit vectors to at least ``bits`` balanced sign bits."""
     size = sample.shape[1]
-    _, _, axes = np.linalg.svd(sample, full_matrices=True)
+    _, axes = np.linalg.eigh(sample.T @ sample)  # of the small product: the sample's size doesn't matter
     found, random = [], np.random.default_rng(seed)
     for _ in range(math.ceil(bits / size)):
         rotation, _ = np.linalg.qr(random.normal(size=(size, size)))
-        projected = sample @ axes.T
+        projected = sample @ axes
         for _ in range(ROTATION_STEPS):
             left, _, right = np.linalg.svd(np.where(projected @ rotation >= 0, 1.0, -1.0).T @ projected)
             rotation = (left @ right).T
-        found.append(axes.T @ rotation)
+        found.append(axes @ rotation)
     return np.hstack(found)[:, :bits]
 
 

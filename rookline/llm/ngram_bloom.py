@@ -3,9 +3,11 @@
 A Bloom filter holds each word and word pair of the training texts once for
 every power of two its count reaches; probing with rising powers until one is
 absent gives the count back to within a factor of two, in a few bits per entry.
-The filter is built in parts across the cluster, as many as its entries need at
-a fixed number of bits each. Every machine gets it as a file, which its workers
-map into memory together, so none has to hold it whole. A pair's share of its first word's count is mixed with the
+One shuffle deals the counts out by hash, and the task that receives a part of
+them fills that part of the filter, as large as its own entries need. The parts
+stay on shared storage; every machine copies them into one file, which its workers
+map into memory together, so neither a worker nor the session's driver has to
+hold the filter. A pair's share of its first word's count is mixed with the
 second word's own share, so unseen pairs still have a probability.
 
 The base score needs exact word counts. The few words that make up most of any
@@ -19,21 +21,22 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookline.llm.storage import stored
 from rookline.llm.words import lower_words, mix, word_hashes
 from rookline.session import scratch_path
 
 HEAVY_WORDS = 1 << 17
 BITS_PER_ENTRY = 12
-PART_BYTES = 1 << 20        # of the filter, built by one task
-PARTS_AT_ONCE = 1 << 7      # held by the driver while it writes the filter's file
+PART_TEXT = 1 << 23         # bytes of text whose counts one part of the filter holds
 PROBES = 4
 PAIR_WEIGHT = 0.2           # of the pair's share against the single word's
 TOKENS_AT_ONCE = 1 << 16    # of many short texts, scored together
@@ -46,84 +49,122 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return mix(mix(before) + tokens)
 
 
-def _places(pairs: np.ndarray, level: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Part of the filter that holds each pair, and its ``PROBES`` bits there for one level."""
-    part = (pairs >> np.uint64(40)) % np.uint64(parts)
-    drawn = mix(pairs + np.uint64(level + 1))
-    step = (drawn >> np.uint64(32)) | np.uint64(1)
-    bits = (drawn[:, None] + step[:, None] * np.arange(PROBES, dtype=np.uint64)) % np.uint64(PART_BYTES * 8)
-    return part.astype(np.int64), bits.astype(np.int64)
+class Filter(NamedTuple):
+    """Bits of all parts one after another; each part's first byte and its size in bytes."""
+    filled: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
 
 
-def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(size, gram, n)``: how often each token (size 1) and pair (size 2) occurs, by hash."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [word_hashes([*lower_words(x.as_py() or b""), END]) for x in batch.column(0).cast(pa.binary())]
-            if not texts:
-                continue
-            for size, grams in ((1, np.concatenate(texts)), (2, np.concatenate([_pairs(x) for x in texts]))):
-                found, n = np.unique(grams, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), size, np.int32)),
-                                                  pa.array(found.view(np.int64)), pa.array(n)], ["size", "gram", "n"])
+def _part(grams: np.ndarray, parts: int) -> np.ndarray:
+    return ((grams >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
 
-    return docs.select(text).mapInArrow(counted, "size int, gram long, n long") \
-        .groupBy("size", "gram").agg(F.sum("n").alias("n"))
 
+def _bits(grams: np.ndarray, level: int, size: np.ndarray | int) -> np.ndarray:
+    """The ``PROBES`` bits of each gram for one level, in a part of ``size`` bytes."""
+    drawn = mix(grams + np.uint64(level + 1))
+    step = (drawn >> np.uint64(32)) | np.uint64(1)
+    bits = drawn[:, None] + step[:, None] * np.arange(PROBES, dtype=np.uint64)
+    return (bits % (np.asarray(size, np.uint64) * np.uint64(8)).reshape(-1, 1)).astype(np.int64)
+
+
+def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams with the sum of their counts."""
+    if not len(grams):
+        return grams, counts
+    order = np.argsort(grams)
+    grams, counts = grams[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+    return grams[first], np.add.reduceat(counts, first)
+
+
+def _fill(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One part of the filter, with ``BITS_PER_ENTRY`` for each power of two that a count reaches."""
+    entries = int(np.frexp(counts)[1].sum())
+    filled, level = np.zeros(entries * BITS_PER_ENTRY // 8 + 1, np.uint8), 0
+    while len(grams):
+        where = _bits(grams, level, len(filled)).ravel()
+        np.bitwise_or.at(filled, where >> 3, (1 << (where & 7)).astype(np.uint8))
+        level += 1
+        grams, counts = grams[counts >> level > 0], counts[counts >> level > 0]
+    return filled
 
-def filter_parts(entries: int) -> int:
-    """Parts of a filter that has ``BITS_PER_ENTRY`` for each of its entries."""
-    return entries * BITS_PER_ENTRY // (8 * PART_BYTES) + 1
 
+def train(docs: DataFrame, text: str = "text") -> tuple[str, int]:
+    """Count words and pairs: the folder of ``(part, bits, words, counts)``, and the number of parts.
 
-def build_filter(grams: DataFrame) -> str:
-    """The filter over ``(gram, n)``, filled part by part on the cluster: its file's name in ``SparkFiles``."""
-    entries = grams.agg(F.coalesce(F.sum(F.floor(F.log2("n")) + 1), F.lit(0))).first()[0]
-    parts = filter_parts(entries)
+    ``words`` and ``counts`` are a part's words by hash, with how often each
+    occurs. Parts without any have no row.
+    """
+    size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
+    parts = size // PART_TEXT + 1
+    lists = [("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))]
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, np.ndarray] = {}
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each part and size of gram that a batch of texts has something for."""
         for batch in batches:
-            left, n, level = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy(), 0
-            while len(left):
-                part, bits = _places(left, level, parts)
-                for number in np.unique(part).tolist():
-                    where = bits[part == number].ravel()
-                    filled = held.setdefault(number, np.zeros(PART_BYTES, np.uint8))
-                    np.bitwise_or.at(filled, where >> 3, (1 << (where & 7)).astype(np.uint8))
-                level += 1
-                reached = n >> level > 0
-                left, n = left[reached], n[reached]
-        for number, filled in held.items():
-            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([filled.tobytes()])], ["part", "bits"])
-
-    # The part of _places in SQL: each is filled by a single task, in bounded memory.
-    part = F.pmod(F.shiftrightunsigned("gram", 40), F.lit(parts))
-    built = stored(grams.select("gram", "n").repartition(parts, part).mapInArrow(fill, "part long, bits binary"), "ngram-filter")
-    name = f"ngram-filter-{uuid.uuid4().hex}"
-    path = os.path.join(SparkFiles.getRootDirectory(), name)  # Spark clears this folder when the session ends
-    with open(path, "wb") as file:
-        file.truncate(parts * PART_BYTES)
-        for first in range(0, parts, PARTS_AT_ONCE):
-            for row in built.where(F.col("part").between(first, first + PARTS_AT_ONCE - 1)).collect():
-                file.seek(row["part"] * PART_BYTES)
-                file.write(row["bits"])
-    grams.sparkSession.sparkContext.addFile(path)
-    return name
-
-
-def open_filter(name: str) -> np.ndarray:
-    """The bytes of a filter, read from its file as they are needed."""
-    return np.asarray(np.memmap(SparkFiles.get(name), np.uint8, "r"))
-
-
-def approximate_counts(grams: np.ndarray, filled: np.ndarray) -> np.ndarray:
+            texts = [word_hashes([*lower_words(x.as_py() or b""), END]) for x in batch.column(0).cast(pa.binary())]
+            if not texts:
+                continue
+            for length, grams in ((1, np.concatenate(texts)), (2, np.concatenate([_pairs(x) for x in texts]))):
+                found, n = np.unique(grams, return_counts=True)
+                part = _part(found, parts)
+                order = np.argsort(part, kind="stable")
+                used, first = np.unique(part[order], return_index=True)
+                ends = pa.array([*first, len(found)], pa.int32())
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(used), pa.array(np.full(len(used), length, np.int32)),
+                    pa.ListArray.from_arrays(ends, pa.array(found[order].view(np.int64))),
+                    pa.ListArray.from_arrays(ends, pa.array(n[order].astype(np.int64)))], ["part", "length", "grams", "n"])
+
+    def filled(rows: pa.Table) -> pa.Table:
+        found = []
+        for length in (1, 2):
+            own = rows.filter(pc.equal(rows["length"], length))
+            found.append(_summed(*(own[name].combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in ("grams", "n"))))
+        grams, counts = (np.concatenate(x) for x in zip(*found))
+        return pa.table([pa.array([rows["part"][0].as_py()]), pa.array([_fill(grams.view(np.uint64), counts).tobytes()]),
+                         *(pa.array([x], kind) for x, (_, kind) in zip(found[0], lists))], ["part", "bits", *dict(lists)])
+
+    folder = scratch_path(docs.sparkSession, "ngram-filter")
+    docs.select(text).mapInArrow(counted, "part long, length int, grams array<long>, n array<long>") \
+        .groupBy("part").applyInArrow(filled, "part long, bits binary, words array<long>, counts array<long>").write.parquet(folder)
+    return folder, parts
+
+
+def open_filter(folder: str, parts: int) -> Filter:
+    """The filter in ``folder``, copied to this machine by the first task that needs it, read as it is needed."""
+    import pyarrow.dataset
+    import pyarrow.fs
+
+    # Spark clears this folder when the session ends.
+    copy = os.path.join(SparkFiles.getRootDirectory(), os.path.basename(folder))
+    if not os.path.exists(f"{copy}.npy"):
+        where = urlparse(folder)
+        files, path = (pyarrow.fs.LocalFileSystem(), where.path) if where.scheme in ("", "file") else pyarrow.fs.FileSystem.from_uri(folder)
+        own, places = f"{copy}-{uuid.uuid4().hex}", np.zeros((2, parts), np.int64)
+        with open(own, "wb") as file:
+            for batch in pyarrow.dataset.dataset(path, format="parquet", filesystem=files).to_batches(
+                    columns=["part", "bits"], batch_size=16, batch_readahead=1, fragment_readahead=1):
+                for part, bits in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    places[:, part] = file.tell(), len(bits.as_buffer())
+                    file.write(bits.as_buffer())
+            if not file.tell():
+                file.write(b"\0")
+        np.save(f"{own}.npy", places)
+        for ending in ("", ".npy"):  # equal files, should two tasks copy at once
+            os.replace(own + ending, copy + ending)
+    return Filter(np.asarray(np.memmap(copy, np.uint8, "r")), *np.load(f"{copy}.npy"))
+
+
+def approximate_counts(grams: np.ndarray, held: Filter) -> np.ndarray:
     """Counts to within a factor of two (0: unseen), by probing ever higher powers."""
-    counts, left, level = np.zeros(len(grams)), np.arange(len(grams)), 0
+    part = _part(grams, len(held.sizes))
+    counts, left, level = np.zeros(len(grams)), np.flatnonzero(held.sizes[part]), 0
     while len(left):
-        part, bits = _places(grams[left], level, len(filled) // PART_BYTES)
-        places = part[:, None] * PART_BYTES + (bits >> 3)
-        left = left[(filled[places] >> (bits & 7).astype(np.uint8) & 1).all(1)]
+        bits = _bits(grams[left], level, held.sizes[part[left]])
+        places = held.starts[part[left], None] + (bits >> 3)
+        left = left[(held.filled[places] >> (bits & 7).astype(np.uint8) & 1).all(1)]
         counts[left] = 2.0 ** level * (1.5 if level else 1)
         level += 1
     return counts
@@ -138,21 +179,19 @@ def score_texts(docs: DataFrame, is_training: Column, key: str = "doc_id", text:
     ``score`` (log10 probability with word pairs). A NULL text counts as empty.
     """
     spark = docs.sparkSession
-    path = scratch_path(spark, "ngram-counts")
-    count_ngrams(docs.where(is_training), text).write.partitionBy("size").parquet(path)
-    grams = spark.read.schema("gram long, n long, size int").parquet(path)
-    words = grams.where("size = 1").select("gram", "n")
+    folder, parts = train(docs.where(is_training), text)
+    words = spark.read.parquet(folder).select(F.inline(F.arrays_zip(F.col("words").alias("gram"), F.col("counts").alias("n"))))
     all_tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     norm = all_tokens + 0.5 * (vocabulary + 1)
     heavy = words.where(F.col("n") * HEAVY_WORDS >= all_tokens).collect()  # HEAVY_WORDS at most
     exact = np.array(sorted((row["gram"], row["n"]) for row in heavy) or [(0, 0)], np.int64)
-    sent, name = spark.sparkContext.broadcast(exact), build_filter(grams)
+    sent = spark.sparkContext.broadcast(exact)
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, rare array<long>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fields = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
                             ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
-        exact, filled = sent.value, open_filter(name)
+        exact, filled = sent.value, open_filter(folder, parts)
 
         def score(texts: list[np.ndarray]) -> pa.Array:
             """Scores of some texts. Each ends with the end token, which so stands before the next one's first word."""

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import argparse
 
-from rookline.plans import archive_jobs, model_jobs, reports, saved_queries, store_jobs, stream_jobs
+from rookline.plans import archive_jobs, lasting_store, model_jobs, moves_jobs, reports, saved_queries, store_jobs, stream_jobs
 from rookline.session import build_session
 
-MODULES = [reports, store_jobs, model_jobs, stream_jobs, archive_jobs, saved_queries]
+MODULES = [reports, moves_jobs, lasting_store, store_jobs, model_jobs, stream_jobs, archive_jobs, saved_queries]
 
 
 def find_job(name: str):

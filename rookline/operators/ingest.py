@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookline.operators import scan
-from rookline.sources.archives import archive_for_dataset, dataset_for_month
+from rookline.sources import fs
+from rookline.sources.archives import archive_for_dataset, dataset_for_month, dataset_of_file, read_archive_records
 from rookline.sources.store import GameStore
 
 MISSING, REGISTERED, ACCEPTED = "missing", "registered", "accepted"
@@ -55,13 +56,31 @@ def games_of_archives(lines: DataFrame, id_by_name: dict[str, int]) -> DataFrame
     """
     archives = [n + ".pgn.zst" for n in id_by_name]
     chosen = lines.where(F.col("archive").isin(archives))
-    pairs = []
-    for name, dataset_id in sorted(id_by_name.items()):
-        pairs += [F.lit(name), F.lit(dataset_id)]
-    ids = F.create_map(*pairs)
-    encoded = scan.encoded_games(chosen)
-    return encoded.select(F.try_element_at(ids, F.col("dataset")).cast("int").alias("dataset_id"),
-                          *[c for c in encoded.columns if c not in ("dataset", "first_line_no")])
+    return _with_ids(scan.encoded_games(chosen).drop("first_line_no"), id_by_name)
+
+
+def _with_ids(games: DataFrame, id_by_name: dict[str, int]) -> DataFrame:
+    """``games`` with a ``dataset_id`` in place of the ``dataset`` name."""
+    ids = F.create_map(*[F.lit(x) for pair in sorted(id_by_name.items()) for x in pair])
+    return games.withColumn("dataset_id", F.try_element_at(ids, F.col("dataset")).cast("int")).drop("dataset")
+
+
+def ingest_archive_files(store: GameStore, paths: list[str] | str) -> list[str]:
+    """Ingest compressed archive files whose datasets aren't registered yet; returns their names.
+
+    Records go from the files to the games table without a shuffle.
+    """
+    names = {dataset_of_file(file): file for path in ([paths] if isinstance(paths, str) else paths)
+             for file in fs.matching(store.spark, path)}
+    known = store.ids_of(sorted(names))
+    fresh = sorted(set(names) - set(known))
+    if fresh:
+        store.register(store.spark.createDataFrame([(n,) for n in fresh], "name string"))
+        ids = store.ids_of(fresh)
+        games = scan.encode_records(read_archive_records(store.spark, [names[n] for n in fresh]), ["dataset"])
+        store.append_games(_with_ids(games, ids), sorted(ids.values()))
+        store.set_game_counts(sorted(ids.values()))
+    return fresh
 
 
 def ingest_datasets(store: GameStore, lines: DataFrame, id_by_name: dict[str, int]) -> None:

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from rookline.functions import codecs
 from rookline.functions.registry import KEPT_TAGS, encode_columns
 from rookline.session import checkpoint_root
+from rookline.sources.archives import RECORD_START
 
 # Line numbers per block: 2**18 lines bound the sort inside one window
 # partition while keeping the per-block table small.
@@ -47,7 +48,6 @@ MAX_COPY_RATIO = 3.0
 # Record block of lines that precede every start of their archive.
 PREAMBLE_BLOCK = -1
 
-RECORD_START = "[Event "
 ARCHIVE_SUFFIX = r"\.pgn\.zst$"
 # Placeholder for a line that can neither end a header block nor be a kept tag.
 OTHER_LINE = "~"

@@ -5,7 +5,7 @@ An archive is one zstd-compressed UTF-8 PGN file per month, named
 without ``.pgn.zst``; a request for month ``example`` names the example
 sample ``example_games``.
 
-Reading turns archive files into the same ``(archive, line_no, line)``
+Ingestion takes game records straight from the files. Reading lines turns them into the same ``(archive, line_no, line)``
 table the record scan works on. A zstd file cannot be split, so each file
 is decoded by one task in order, and the task's increasing row ids give
 the lines' order within their file. Parallelism comes from the many
@@ -15,13 +15,21 @@ parts.
 
 from __future__ import annotations
 
+import functools
+import uuid
 from collections.abc import Iterator
+from urllib.parse import urlparse
 
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rookline.functions import codecs
+from rookline.session import scratch_path
+from rookline.sources import fs
 from rookline.sources.tables import PGN_LINES_SCHEMA
 
 # Archive naming: file prefix, file ending, and the example sample's names.
@@ -32,6 +40,10 @@ EXAMPLE_DATASET = "example_games"
 
 EXPORT_LEVEL = 20  # zstd level for exported example archives
 RENDER_LEVEL = 3   # zstd level for bulk archive rendering
+ROWS_PER_FRAME = 1 << 18  # compressed by one task, about
+COPY_BYTES = 1 << 22
+
+RECORD_START = "[Event "  # a line that begins so opens a game record
 
 
 def dataset_for_month(month: Column) -> Column:
@@ -59,60 +71,116 @@ def read_archive_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame
     ).select(*[F.col(f.name).cast(f.dataType) for f in PGN_LINES_SCHEMA.fields])
 
 
-_WRITE_RESULT = T.StructType([
-    T.StructField("dataset", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("records", T.LongType()),
-])
+def read_archive_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Game records straight from archive files: ``(dataset, record_no, pgn)``, in file order.
 
+    The reader itself splits the text where a line begins with ``[Event ``, so no
+    line becomes a row and nothing is shuffled. Text before a file's first record
+    is a record too; blank ones are left out. Only a line feed ends a line, and
+    bytes that aren't UTF-8 become U+FFFD. ``paths`` may hold patterns.
+    """
+    files = [file for path in ([paths] if isinstance(paths, str) else paths) for file in fs.matching(spark, path)]
+    found = [_file_records(spark, file) for file in files]
+    if not found:
+        return spark.createDataFrame([], "dataset string, record_no long, pgn string")
+    return functools.reduce(DataFrame.unionAll, found)
 
-def _archive_writer(folder: str, level: int):
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow.fs as pafs
-        import zstandard
 
-        filesystem, base = pafs.FileSystem.from_uri(folder) if "://" in folder \
-            else (pafs.LocalFileSystem(), folder)
-        filesystem.create_dir(base, recursive=True)
-        current, sink, writer, count, out = None, None, None, 0, []
+def _file_records(spark: SparkSession, file: str) -> DataFrame:
+    raw = spark.read.schema("value string").text(file, lineSep="\n" + RECORD_START)
+    # A compressed file is read by one task, which numbers its rows from 0 in the lower 33 bits.
+    number = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    text = F.make_valid_utf8("value")
+    whole = F.when(F.col("record_no") == 0, text).otherwise(F.concat(F.lit(RECORD_START), text))
+    return raw.select("value", number.alias("record_no")).select(
+        F.lit(dataset_of_file(file)).alias("dataset"), "record_no",
+        codecs.strip_ws(F.replace(whole, F.lit("\r\n"), F.lit("\n"))).alias("pgn")).where("pgn <> ''")
+
 
-        def close():
-            if writer is not None:
-                writer.close()
-                sink.close()
-                out.append((current, f"{base}/{current}{ARCHIVE_SUFFIX}", count))
+def dataset_of_file(file: str) -> str:
+    return file.rsplit("/", 1)[-1].removesuffix(ARCHIVE_SUFFIX)
 
+
+def _filesystem(folder: str):
+    """The file system of a shared folder, and the folder's path there."""
+    import pyarrow.fs as pafs
+
+    where = urlparse(folder)
+    return (pafs.LocalFileSystem(), where.path) if where.scheme in ("", "file") else pafs.FileSystem.from_uri(folder)
+
+
+def _frame_writer(folder: str, level: int):
+    """Compresses the records of a task into one frame for each of its datasets, as files under ``folder``."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
+        filesystem, base = _filesystem(folder)
+        filesystem.create_dir(base, recursive=True)
+        part, frames, sink, writer = TaskContext.get().partitionId(), [], None, None
         for batch in batches:
-            for dataset, pgn in zip(batch["dataset"], batch["pgn"]):
+            for dataset, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if dataset is None:
                     raise ValueError("a record without a dataset name cannot be written to an archive")
-                if writer is None or dataset != current:
-                    close()
-                    current, count = dataset, 0
-                    sink = filesystem.open_output_stream(f"{base}/{dataset}{ARCHIVE_SUFFIX}", compression=None)
+                if not frames or frames[-1]["dataset"] != dataset:
+                    if writer:
+                        writer.close()
+                        sink.close()
+                    # A task that runs again writes files of its own; only those it reports are joined.
+                    frames.append({"dataset": dataset, "part": part, "frame": f"{base}/{uuid.uuid4().hex}", "records": 0})
+                    sink = filesystem.open_output_stream(frames[-1]["frame"], compression=None)
                     writer = zstandard.ZstdCompressor(level=level).stream_writer(sink, closefd=False)
-                writer.write(pgn.encode("utf-8") + b"\n\n")
-                count += 1
-        close()
-        yield pd.DataFrame(out, columns=["dataset", "path", "records"])
+                writer.write(content.as_buffer())
+                frames[-1]["records"] += 1
+        if writer:
+            writer.close()
+            sink.close()
+        yield pa.RecordBatch.from_pylist(frames, pa.schema([
+            ("dataset", pa.string()), ("part", pa.int32()), ("frame", pa.string()), ("records", pa.int64())]))
 
     return write
 
 
-def write_archives(records: DataFrame, folder: str, order_by: list[str],
-                   level: int = RENDER_LEVEL) -> DataFrame:
-    """Write one ``<dataset>.pgn.zst`` per dataset under ``folder``.
+def _frame_joiner(frames: str, folder: str):
+    """Joins the frames of each dataset, in order, into its archive."""
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        source, _ = _filesystem(frames)
+        target, base = _filesystem(folder)
+        target.create_dir(base, recursive=True)
+        rows = pd.concat([*batches, pd.DataFrame(columns=["dataset", "part", "frame", "records"])])
+        out = []
+        for dataset, own in rows.groupby("dataset", sort=True):
+            path = f"{base}/{dataset}{ARCHIVE_SUFFIX}"
+            with target.open_output_stream(path, compression=None) as archive:
+                for frame in own.sort_values("part")["frame"]:
+                    with source.open_input_stream(frame, compression=None) as held:
+                        while chunk := held.read(COPY_BYTES):
+                            archive.write(chunk)
+            out.append((dataset, path, int(own["records"].sum())))
+        yield pd.DataFrame(out, columns=["dataset", "path", "records"])
+
+    return join
 
-    ``records`` has ``dataset`` and ``pgn``; records are written in
-    ``order_by`` order, separated by a blank line. Each archive is written
-    by the one task that holds its dataset, which streams the records
-    through the compressor with bounded memory. Returns one row per
-    written archive with its record count (the write happens when that
-    result is computed).
+
+def write_contents(contents: DataFrame, folder: str, order_by: list[str], level: int = RENDER_LEVEL) -> DataFrame:
+    """Write one ``<dataset>.pgn.zst`` per dataset under ``folder`` from rows of bytes (``dataset``, ``content``).
+
+    The bytes follow one another in ``order_by`` order. Tasks compress ranges of
+    that order, each as a frame of its own, and only the compressed frames of an
+    archive meet in one task, which joins them. Returns one row per written
+    archive with its number of rows (the write happens when that result is
+    computed).
     """
-    arranged = records.repartition("dataset").sortWithinPartitions("dataset", *order_by) \
-        .select("dataset", "pgn")
-    return arranged.mapInPandas(_archive_writer(folder, level), _WRITE_RESULT)
+    spark = contents.sparkSession
+    frames, tasks = scratch_path(spark, "archive-frames"), contents.count() // ROWS_PER_FRAME + 1
+    return contents.repartitionByRange(tasks, "dataset", *order_by).sortWithinPartitions("dataset", *order_by) \
+        .select("dataset", "content").mapInArrow(_frame_writer(frames, level), "dataset string, part int, frame string, records long") \
+        .repartition("dataset").mapInPandas(_frame_joiner(frames, folder), "dataset string, path string, records long")
+
+
+def write_archives(records: DataFrame, folder: str, order_by: list[str], level: int = RENDER_LEVEL) -> DataFrame:
+    """Write the ``pgn`` of each record, followed by a blank line, to its dataset's archive (see :func:`write_contents`)."""
+    content = F.encode(F.concat("pgn", F.lit("\n\n")), "UTF-8")
+    return write_contents(records.select("dataset", *order_by, content.alias("content")), folder, order_by, level)
 
 
 LINES_PER_PART = 1 << 22  # about 4 million lines per restaged file

@@ -28,6 +28,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths that a path or pattern names, in order."""
+    fs, p = _fs(spark, pattern)
+    return sorted(str(s.getPath()) for s in fs.globStatus(p) or [])
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)

@@ -72,3 +72,33 @@ def test_only_line_feeds_end_lines(spark, tmp_path):
         file.write(zstandard.ZstdCompressor().compress(b"A\rB\nC\xffD\n"))
     got = archives.read_archive_lines(spark, path).orderBy("line_no").collect()
     assert [r["line"] for r in got] == ["A\rB", "C\ufffdD"]
+
+
+# Made-up games: blank lines and stray text before the first one, line ends of two kinds, a broken byte,
+# a record start inside a move comment, and two equal games.
+ODD_ARCHIVE = (b'\n\nstray text\n[White "nobody"]\n[Event "a"]\r\n[Result "1-0"]\r\n[Opening "Caf\xff"]\r\n\r\n1. e4 {see [Event "x"]} 1-0\r\n\r\n'
+               b'[Event "b"]\n[EventDate "?"]\n\n1. d4 0-1\n\n\n[Event "b"]\n[EventDate "?"]\n\n1. d4 0-1')
+
+
+def test_records_from_files_equal_records_from_lines(spark, tmp_path):
+    for name, content in (("m-1", ODD_ARCHIVE), ("m-2", b""), ("m-3", b"\n \n"), ("m-4", ODD_ARCHIVE[len(b"\n\nstray text\n[White \"nobody\"]\n"):])):
+        (tmp_path / f"{name}.pgn.zst").write_bytes(zstandard.ZstdCompressor().compress(content))
+    pattern = f"{tmp_path}/*.pgn.zst"
+    direct = archives.read_archive_records(spark, pattern)
+    from_lines = scan.scan_records(archives.read_archive_lines(spark, pattern))
+    assert sorted((r["dataset"], r["pgn"]) for r in direct.collect()) == sorted((r["dataset"], r["pgn"]) for r in from_lines.collect())
+    assert direct.count() == 7 and "Exchange" not in direct._jdf.queryExecution().executedPlan().toString()
+    assert archives.read_archive_records(spark, f"{tmp_path}/none*").isEmpty()
+
+
+def test_tasks_compress_parts_of_one_archive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "ROWS_PER_FRAME", 100)
+    rows = spark.range(1000).select(F.when(F.col("id") < 900, "large").otherwise("small").alias("dataset"), "id",
+                                    F.format_string('[Event "%d"]', "id").alias("pgn"))
+    written = {r["dataset"]: r["records"] for r in archives.write_archives(rows.repartition(7), str(tmp_path), ["id"]).collect()}
+    assert written == {"large": 900, "small": 100}
+    data = (tmp_path / "large.pgn.zst").read_bytes()
+    assert data.count(zstandard.FRAME_HEADER) > 5
+    text = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True).read().decode()
+    assert text == "".join(f'[Event "{i}"]\n\n' for i in range(900))
+    assert archives.read_archive_records(spark, f"{tmp_path}/large.pgn.zst").count() == 900

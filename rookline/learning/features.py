@@ -25,9 +25,9 @@ VALIDATION_SHARE = 0.1
 SPLIT_BITS = 20  # hash prefix buckets used to find each class's quota boundary
 
 
-def complete_rows(games: DataFrame) -> DataFrame:
-    """Games whose target and four inputs are all present (opening not needed)."""
-    cols = ["id", TARGET] + INPUTS
+def complete_rows(games: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Games whose target and four inputs are all present (opening not needed), with any ``keep`` columns."""
+    cols = ["id", TARGET] + INPUTS + (keep or [])
     cond = F.lit(True)
     for c in [TARGET] + INPUTS:
         cond = cond & F.col(c).isNotNull()

@@ -29,13 +29,15 @@ def _pieces(pgn: Column) -> Column:
 
 
 def _with_moves(records: DataFrame, *keys: str) -> DataFrame:
-    """``keys``, ``pieces`` and ``places`` (1-based, of the half-moves among the pieces)."""
+    """``keys``, ``pieces`` and ``places`` (1-based, of the half-moves among the pieces), also for records without any.
+
+    No filter stands on the computed columns: pushed down, it would cut every text again.
+    """
     cut = records.select(*keys, _pieces(F.col("pgn")).alias("pieces")) \
         .withColumn("end", F.array_position(F.transform("pieces", lambda piece: piece.isin(GAME_ENDS)), True)) \
-        .withColumn("pieces", F.when(F.col("end") > 0, F.slice("pieces", F.lit(1), (F.col("end") - 1).cast("int"))).otherwise(F.col("pieces"))) \
-        .where(F.size("pieces") > 0)
+        .withColumn("pieces", F.when(F.col("end") > 0, F.slice("pieces", F.lit(1), (F.col("end") - 1).cast("int"))).otherwise(F.col("pieces")))
     numbered = F.transform("pieces", lambda piece, i: F.when(~piece.startswith("{"), i + 1))
-    return cut.select(*keys, "pieces", F.filter(numbered, lambda place: place.isNotNull()).alias("places")).where(F.size("places") > 0)
+    return cut.select(*keys, "pieces", F.filter(numbered, lambda place: place.isNotNull()).alias("places"))
 
 
 def _tag(comments: Column, name: str) -> Column:
@@ -77,7 +79,7 @@ def common_openings_tree(spark: SparkSession, records: DataFrame, share: int = C
         .select("result", F.transform("places", lambda place: F.get("pieces", place - 1)).alias("moves"))
     path = scratch_path(spark, "game-moves")
     games.write.parquet(path)
-    games = spark.read.schema("result short, moves array<string>").parquet(path)
+    games = spark.read.schema("result short, moves array<string>").parquet(path).where(F.size("moves") > 0)
     total, longest = games.agg(F.count("*"), F.coalesce(F.max(F.size("moves")), F.lit(0))).first()
 
     def beginning(plies: Column) -> Column:

@@ -34,6 +34,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath()) for s in fs.globStatus(p) or [])
 
 
+def state(spark: SparkSession, path: str) -> str:
+    """Changes whenever files are added to or removed from ``path``, or it is written anew."""
+    fs, p = _fs(spark, path)
+    held = fs.getContentSummary(p)
+    return f"{held.getFileCount()}:{held.getLength()}:{fs.getFileStatus(p).getModificationTime()}"
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rookline.learning import features, network, scoring, train
+from rookline.learning import backtest, features, network, scoring, train
 from rookline.learning.model_store import MissingModel, ModelStore
+from rookline.plans import model_jobs
+from rookline.sources import versions
 from rookline.sources.tables import read_table
 
 
@@ -76,13 +78,62 @@ def test_training_learns(trained):
     assert store.runs().count() == 1 and store.run_metrics().count() == 6
 
 
-def test_many_blocks_train_like_one(spark, sf_tiny, trained, monkeypatch):
+def test_fitting_is_bounded_and_scoring_is_not(spark, sf_tiny, trained):
     _, whole, games = trained
-    monkeypatch.setattr(train, "ROWS_PER_BLOCK", 300)
-    store = ModelStore(spark, tempfile.mkdtemp(prefix="blocks-", dir="/tmp"))
-    result = train.train_model(spark, games, read_table(spark, sf_tiny, "datasets"), store, epochs=2, batch_size=128)
-    assert result.n_rows > 900 and result.steps == 2 * -(-result.n_train // 128)
-    assert whole.steps == 6 * -(-whole.n_train // train.BATCH_SIZE)
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="sample-", dir="/tmp"))
+    result = train.train_model(spark, games, read_table(spark, sf_tiny, "datasets"), store, epochs=1, sample_rows=300)
+    assert (result.n_fitted, whole.n_fitted) == (300, whole.n_train) and result.n_rows == whole.n_rows > 900
+    assert sum(r["rows"] for r in scoring.evaluate(scoring.scored_split(spark, games, store)).collect()) == whole.n_rows
+    rows = spark.range(10_000).select("id", (F.col("id") % 10 > 6).cast("int").alias("label"))
+    drawn = train.draw_rows(rows, 10_000, 1, 1000)
+    assert {r["label"]: r["count"] for r in drawn.groupBy("label").count().collect()} == {0: 700, 1: 300}
+    assert sorted(drawn.collect()) == sorted(train.draw_rows(rows.repartition(3), 10_000, 1, 1000).collect())
+
+
+def test_codes_without_an_embedding_train_and_score(spark, sf_tiny):
+    odd = read_table(spark, sf_tiny, "games").where("result is not null").limit(300).withColumn(
+        "eco", F.when(F.col("id") % 2 == 0, 700).when(F.col("id") % 3 == 0, -1).otherwise(F.col("eco")).cast("short"))
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="codes-", dir="/tmp"))
+    result = train.train_model(spark, odd, read_table(spark, sf_tiny, "datasets"), store, epochs=1)
+    assert np.isfinite(result.metrics["val_loss"]).all()
+    params, state = network.init_params(1)
+    one, other = network.predict_proba(params, state, np.zeros((2, 3)), np.array([700, -1]))
+    assert np.allclose(one, other)
+
+
+def test_a_changed_table_gets_a_new_model_and_training_replaces_it(spark, sf_tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(train, "EPOCHS", 1)
+    monkeypatch.setattr(train.train_model, "__defaults__", (1, *train.train_model.__defaults__[1:]))
+    for name in ("games", "datasets", "prediction_requests"):
+        read_table(spark, sf_tiny, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    folder = str(tmp_path)
+    before = model_jobs.ml_predict(spark, folder).orderBy("request_id").collect()
+    home = model_jobs.saved_model(spark, folder).root
+    assert model_jobs.ml_predict(spark, folder).orderBy("request_id").collect() == before
+    assert model_jobs.ml_train(spark, folder).count() == 1
+    assert len(versions.versions(spark, f"{home}/weights")) == 2 and model_jobs.ml_run_history(spark, folder).count() == 1
+    read_table(spark, sf_tiny, "games").withColumn("result", F.lit(2).cast("short")).write.mode("append").parquet(f"{tmp_path}/games.parquet")
+    assert model_jobs.saved_model(spark, folder).root != home
+    assert model_jobs.ml_predict(spark, folder).orderBy("request_id").collect() != before
+
+
+def test_later_months_change_nothing_but_their_own_row(spark, sf_tiny):
+    games, datasets = read_table(spark, sf_tiny, "games"), read_table(spark, sf_tiny, "datasets")
+    altered = datasets.where("name like '%2023-10'").first()["id"]
+
+    def run(rows):
+        store = ModelStore(spark, tempfile.mkdtemp(prefix="backtest-", dir="/tmp"))
+        found = {r["month"]: tuple(r) for r in backtest.backtest(spark, rows, datasets, store, epochs=2).collect()}
+        return found, store.weights(), sorted(map(tuple, store.scaler().collect()))
+
+    found, weights, scaler = run(games)
+    changed = games.withColumn("white_elo", F.when(F.col("dataset_id") == altered, 3000).otherwise(F.col("white_elo")))
+    again, weights_again, scaler_again = run(changed)
+    assert scaler == scaler_again and all((weights[k] == weights_again[k]).all() for k in weights)
+    assert {m for m in found if found[m] != again[m]} == {"2023-10"} and min(found) == "2023-07"
+    assert all(np.isfinite(row[2:]).all() for row in found.values())
+    with pytest.raises(train.TooFewRows):
+        run(games.where("dataset_id is null"))
 
 
 def test_evaluation_agrees_with_training_metrics(spark, trained):

@@ -32,7 +32,7 @@ BITS = 64 * WORDS
 RADIUS = 8                 # keys of 28 bits: enough buckets for billions of texts
 BUCKET_ROWS = 2048         # of one bucket compared at once
 TERMS_AT_ONCE = 1 << 9     # few enough for the processor's cache
-TASK_BUCKETS = 1 << 10     # groups that small buckets of a table are compared in
+TASK_ROWS = 1 << 14        # of small buckets compared in one task, about
 
 SEEDS = np.arange(1, WORDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
@@ -129,7 +129,8 @@ def count_neighbours(fingerprints: DataFrame, column: str = "fingerprint", radiu
         .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))) \
         .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
     # A bucket in one part shares its task with others; each pair of parts of a larger one has its own.
-    met = met.withColumn("task", F.when(F.col("parts") == 1, F.pmod("bucket", F.lit(TASK_BUCKETS))).otherwise(F.col("bucket")))
+    tasks = shared.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // ((radius + 1) * TASK_ROWS) + 1
+    met = met.withColumn("task", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("bucket"), F.lit(tasks))).otherwise(F.col("bucket")))
 
     near = met.select("fingerprint", "copies", "table", "bucket", "part", "low", "high", "task", "parts") \
         .groupBy("table", "task", "parts", "low", "high").applyInPandas(lambda group: _compare(group, radius), "fingerprint array<long>, near long")

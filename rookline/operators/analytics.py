@@ -155,12 +155,16 @@ def eco_code_counts(games: DataFrame) -> DataFrame:
     return per.select("code", "games", share_of("games", total).alias("share"))
 
 
-def rating_band_outcomes(games: DataFrame, width: int = RATING_BAND_WIDTH) -> DataFrame:
-    """Outcome rates by band of the two players' mean rating."""
+def _rated(games: DataFrame, width: int) -> DataFrame:
+    """Games with both ratings, and the band that their mean falls into."""
     both = games.where(F.col("white_elo").isNotNull() & F.col("black_elo").isNotNull())
     pair_sum = F.col("white_elo").cast("long") + F.col("black_elo").cast("long")
-    band = (F.floor(pair_sum / F.lit(2 * width)) * width).cast("int")
-    per = both.groupBy(band.alias("band_start")).agg(*_outcome_counts())
+    return both.withColumn("band_start", (F.floor(pair_sum / F.lit(2 * width)) * width).cast("int"))
+
+
+def rating_band_outcomes(games: DataFrame, width: int = RATING_BAND_WIDTH) -> DataFrame:
+    """Outcome rates by band of the two players' mean rating."""
+    per = _rated(games, width).groupBy("band_start").agg(*_outcome_counts())
     return per.select("band_start", "total_games", *_outcome_rates())
 
 
@@ -203,31 +207,58 @@ def opening_rating_profile(games: DataFrame, min_games: int = MIN_GAMES_FOR_RATE
     return per.where(F.col("total_games") > min_games)
 
 
+def _openings_by_name(games: DataFrame, datasets: DataFrame, measures: list[Column]) -> DataFrame:
+    """Additive ``measures`` per dataset name and opening; several ids may share a name."""
+    per = games.groupBy("dataset_id", "opening").agg(*measures)
+    sums = [F.sum(c).alias(c) for c in per.columns[2:]]
+    return _with_names(per, datasets, "inner").groupBy("name", "opening").agg(*sums)
+
+
 def opening_winrates_by_dataset(games: DataFrame, datasets: DataFrame,
                                 min_games: int = MIN_GAMES_FOR_RATES) -> DataFrame:
-    per = games.groupBy("dataset_id", "opening").agg(*_outcome_counts()) \
-        .where(F.col("total_games") > min_games)
-    named = _with_names(per, datasets, "inner")
+    named = _openings_by_name(games, datasets, _outcome_counts()).where(F.col("total_games") > min_games)
     return named.select(
         F.col("name").alias("dataset"), "opening", "total_games", "white_wins", "black_wins", "draws",
         rounded_ratio("white_wins", "total_games", 3).alias("white_win_rate"))
 
 
 def opening_popularity_by_dataset(games: DataFrame, datasets: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Top ``k`` openings of every registered dataset with their share of its games.
+    """Top ``k`` openings of every registered dataset name with their share of its games.
 
     ``row_number() <= k`` is planned as a window group limit, applied before
     the shuffle as well as after it, so no dataset's full opening list is
     sorted in one task.
     """
-    per = games.groupBy("dataset_id", "opening").agg(F.count("*").alias("games"))
-    # Dataset totals come from the per-opening counts, not a second pass over the games.
-    totals = per.groupBy("dataset_id").agg(F.sum("games").alias("dataset_games"))
-    order = Window.partitionBy("dataset_id").orderBy(F.desc("games"), F.asc_nulls_last("opening"))
+    per = _openings_by_name(games, datasets, [F.count("*").alias("games")])
+    # Totals come from the per-opening counts, not a second pass over the games.
+    totals = per.groupBy(F.col("name").alias("_name")).agg(F.sum("games").alias("dataset_games"))
+    order = Window.partitionBy("name").orderBy(F.desc("games"), F.asc_nulls_last("opening"))
     top = per.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    named = _with_names(top.join(totals, "dataset_id"), datasets, "inner")
-    return named.select("name", F.col("rank").cast("int").alias("rank"), "opening", "games",
-                        share_of("games", "dataset_games").alias("share"))
+    return top.join(totals, F.col("name").eqNullSafe(F.col("_name"))).select(
+        "name", F.col("rank").cast("int").alias("rank"), "opening", "games", share_of("games", "dataset_games").alias("share"))
+
+
+def opening_trend_by_month(games: DataFrame, datasets: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Share of each of the ``k`` most played openings in every dataset, also where it was never played.
+
+    ``rank`` is the opening's place over all stored games, with or without a dataset.
+    """
+    top = common_openings(games).limit(k).collect()
+    leaders = games.sparkSession.createDataFrame(
+        [(i, r["opening"]) for i, r in enumerate(top, 1)], "rank int, leader string")
+    per = _openings_by_name(games, datasets, [F.count("*").alias("played")])
+    # k rows for each dataset name that has games, whatever the number of games.
+    listed = per.groupBy(F.col("name").alias("dataset")).agg(F.sum("played").alias("dataset_games")).join(F.broadcast(leaders))
+    same = F.col("dataset").eqNullSafe(F.col("name")) & F.col("leader").eqNullSafe(F.col("opening"))
+    return listed.join(per, same, "left").withColumn("games", F.coalesce("played", F.lit(0))).select(
+        F.col("dataset").alias("name"), "rank", F.col("leader").alias("opening"), "games", share_of("games", "dataset_games").alias("share"))
+
+
+def draw_rate_by_rating_and_speed(games: DataFrame, width: int = RATING_BAND_WIDTH) -> DataFrame:
+    """Draw rate by speed class and band of the two players' mean rating."""
+    per = _rated(games, width).groupBy(codecs.decode_time_control("time_control").alias("speed"), "band_start").agg(
+        F.count("*").alias("total_games"), _wins(1).alias("draws"))
+    return per.select("speed", "band_start", "total_games", "draws", rounded_ratio("draws", "total_games", 3).alias("draw_rate"))
 
 
 def white_advantage_by_month(games: DataFrame, datasets: DataFrame) -> DataFrame:

@@ -2,57 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 QUANTILE_ACCURACY = 10000     # rank error at most m / 10000
 DISTINCT_RSD = 0.01           # relative standard deviation of the distinct-count sketch
-HEAVY_COUNTERS = 1000         # Misra-Gries counters: count error at most n / 1001
-
-_SUMMARY = T.StructType([T.StructField("opening", T.StringType()), T.StructField("n", T.LongType())])
-
-
-def _shrink(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            keys = batch["opening"].fillna("\0null")
-            counts = counts.add(keys.value_counts(), fill_value=0).astype("int64")
-            counts = _shrink(counts, k)
-        out = counts.reset_index()
-        out.columns = ["opening", "n"]
-        out["opening"] = out["opening"].where(out["opening"] != "\0null", None)
-        yield out
-
-    return summarise
-
+TRACKED_OPENINGS = 10000      # by the heavy-hitter sketch: counts are off by at most n / 2500
 
-def heavy_openings(games: DataFrame, top: int = 10, k: int = HEAVY_COUNTERS) -> DataFrame:
-    """Approximate ``top`` most played openings (NULL a group of its own).
 
-    Every task keeps a Misra-Gries summary of at most ``k`` counters over
-    its rows, so it undercounts by at most ``n_task / (k + 1)``. Summaries
-    merge by adding counters: the estimates then undercount by at most
-    ``n / (k + 1)`` in total, and only ``k`` rows per task are shuffled,
-    however many openings exist.
-    """
-    partial = games.select("opening").mapInPandas(_misra_gries(k), _SUMMARY)
-    estimates = partial.groupBy("opening").agg(F.sum("n").alias("games_estimate"))
-    return estimates.orderBy(F.desc("games_estimate"), F.asc_nulls_last("opening")).limit(top)
+def heavy_openings(games: DataFrame, top: int = 10, tracked: int = TRACKED_OPENINGS) -> DataFrame:
+    """Approximate ``top`` most played openings from one sketch per task; NULL, a group of its own, is counted exactly."""
+    found = games.agg(F.expr(f"approx_top_k(opening, {top}, {tracked})").alias("best"), F.count_if(F.col("opening").isNull()).alias("unnamed"))
+    named = F.filter(F.transform("best", lambda x: F.struct(x["item"].alias("opening"), x["count"].alias("games_estimate"))),
+                     lambda x: x["opening"].isNotNull())
+    unnamed = F.array(F.struct(F.lit(None).cast("string").alias("opening"), F.col("unnamed").alias("games_estimate")))
+    return found.select(F.inline(F.concat(named, unnamed))).where("games_estimate > 0") \
+        .orderBy(F.desc("games_estimate"), F.asc_nulls_last("opening")).limit(top)
 
 
 def distinct_openings(games: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -1,11 +1,7 @@
 WITH per AS (
-    SELECT dataset_id, opening, count(*) AS games FROM games GROUP BY dataset_id, opening
-), tot AS (
-    SELECT dataset_id, count(*) AS n FROM games GROUP BY dataset_id
-), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY games DESC, opening ASC NULLS LAST) AS rk FROM per
+    SELECT name, opening, count(*) AS games, sum(count(*)) OVER (PARTITION BY name) AS n
+    FROM games JOIN datasets ON datasets.id = games.dataset_id GROUP BY name, opening
 )
-SELECT d.name, CAST(rk AS INTEGER) AS rank, opening, games,
-       ((20000 * games + n) // (2 * n)) / 10000.0 AS share
-FROM ranked JOIN tot USING (dataset_id) JOIN datasets d ON d.id = ranked.dataset_id
-WHERE rk <= 10
+SELECT name, CAST(row_number() OVER (PARTITION BY name ORDER BY games DESC, opening ASC NULLS LAST) AS INTEGER) AS rank,
+       opening, games, CAST((20000 * games + n) // (2 * n) AS BIGINT) / 10000.0 AS share
+FROM per QUALIFY rank <= 10

@@ -1,10 +1,7 @@
-WITH per AS (
-    SELECT dataset_id, opening, count(*) AS total_games,
-           count(*) FILTER (WHERE result = 2) AS white_wins,
-           count(*) FILTER (WHERE result = 0) AS black_wins,
-           count(*) FILTER (WHERE result = 1) AS draws
-    FROM games GROUP BY dataset_id, opening HAVING count(*) > 100
-)
-SELECT d.name AS dataset, opening, total_games, white_wins, black_wins, draws,
-       ((2000 * white_wins + total_games) // (2 * total_games)) / 1000.0 AS white_win_rate
-FROM per JOIN datasets d ON d.id = per.dataset_id
+SELECT name AS dataset, opening, count(*) AS total_games,
+       count(*) FILTER (WHERE result = 2) AS white_wins,
+       count(*) FILTER (WHERE result = 0) AS black_wins,
+       count(*) FILTER (WHERE result = 1) AS draws,
+       ((2000 * count(*) FILTER (WHERE result = 2) + count(*)) // (2 * count(*))) / 1000.0 AS white_win_rate
+FROM games JOIN datasets ON datasets.id = games.dataset_id
+GROUP BY name, opening HAVING count(*) > 100

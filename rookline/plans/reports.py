@@ -145,6 +145,14 @@ def white_advantage_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.white_advantage_by_month(_games(spark, folder), _datasets(spark, folder))
 
 
+def opening_trend_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.opening_trend_by_month(_games(spark, folder), _datasets(spark, folder))
+
+
+def draw_rate_by_rating_and_speed(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.draw_rate_by_rating_and_speed(_games(spark, folder))
+
+
 def elo_diff_winrates_by_speed(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.elo_diff_winrates_by_speed(_games(spark, folder))
 

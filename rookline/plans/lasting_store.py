@@ -1,11 +1,14 @@
-"""Keep one game store over separate runs: each job opens it where the last one left it.
+"""Keep one game store and its model over separate runs: each job opens it where the last one left it.
 
     python -m rookline.plans.lasting_store STORE ingest ARCHIVE...
     python -m rookline.plans.lasting_store STORE list
     python -m rookline.plans.lasting_store STORE report opening-winrates
     python -m rookline.plans.lasting_store STORE delete rated_standard_2024-03
+    python -m rookline.plans.lasting_store STORE train
+    python -m rookline.plans.lasting_store STORE predict REQUESTS.parquet
 
-STORE is a folder on shared storage. One run at a time may change it.
+STORE is a folder on shared storage. It also keeps the outcome model, which every
+training replaces and every prediction uses. One run at a time may change it.
 """
 
 from __future__ import annotations
@@ -15,14 +18,17 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rookline.learning import scoring, train
+from rookline.learning.model_store import ModelStore
 from rookline.operators import datasets as registry_views
 from rookline.operators import ingest
 from rookline.plans import saved_queries
 from rookline.session import build_session, scratch_path, table_path
 from rookline.sources.store import GameStore
-from rookline.sources.tables import read_table
+from rookline.sources.tables import read_parquet, read_table
 
 LIFECYCLE_MONTH = "2024-03"          # absent from the store, so it is ingested
+REFRESH_MONTH = "2024-10"
 UNFINISHED_MONTH = "2023-12"         # registered, though its ingest never finished
 UNFINISHED_DATASET = "rated_standard_2023-12"
 
@@ -65,6 +71,42 @@ def contents(spark: SparkSession, root: str) -> DataFrame:
         "name", "game_count", F.coalesce("stored", F.lit(0)).alias("stored_games"), F.coalesce("won", F.lit(0)).alias("white_wins"))
 
 
+def model_of(spark: SparkSession, root: str) -> ModelStore:
+    """The store's outcome model."""
+    return ModelStore(spark, f"{root}/model")
+
+
+def train_outcomes(spark: SparkSession, root: str) -> None:
+    """Train on all stored games and replace the store's model; too few games leave it as it is."""
+    store = open_store(spark, root)
+    train.train_model(spark, store.games(), store.datasets(), model_of(spark, root))
+
+
+def predict(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+    """Outcome probabilities from the store's model, with the number of games it was ``trained_on``."""
+    model = model_of(spark, root)
+    trained_on = int(model.weights()["trained_on"][0])
+    return scoring.predict_requests(spark, requests, model).withColumn("trained_on", F.lit(trained_on).cast("long"))
+
+
+def model_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, ingest a month, and train again, each in a session of its own; all requests scored after each stage."""
+    root = scratch_path(spark, "store")
+    GameStore(spark, root).open(registry=read_table(spark, folder, "datasets"), attach=table_path(folder, "games"))
+    stages = [
+        lambda session: train_outcomes(session, root),
+        lambda session: ingest_month(session, root, REFRESH_MONTH, read_table(session, folder, "pgn_lines")),
+        lambda session: train_outcomes(session, root),
+    ]
+    found = None
+    for number, stage in enumerate(stages, 1):
+        stage(spark.newSession())
+        after = predict(spark, root, read_table(spark, folder, "prediction_requests")).select(
+            F.lit(number).alias("stage"), "request_id", "trained_on", *scoring.PROBABILITIES, "error")
+        found = after if found is None else found.unionByName(after)
+    return found
+
+
 def store_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest a month, be refused an unfinished one, delete that and ingest it again, each in a session of its own.
 
@@ -95,6 +137,8 @@ def main(argv: list[str] | None = None) -> None:
     jobs = parser.add_subparsers(dest="job", required=True)
     jobs.add_parser("ingest").add_argument("archives", nargs="+")
     jobs.add_parser("list")
+    jobs.add_parser("train")
+    jobs.add_parser("predict").add_argument("requests")
     jobs.add_parser("report").add_argument("name")
     jobs.add_parser("delete").add_argument("name")
     args = parser.parse_args(argv)
@@ -103,6 +147,10 @@ def main(argv: list[str] | None = None) -> None:
         ingest_files(spark, args.store, args.archives).show(1000, truncate=False)
     elif args.job == "report":
         report(spark, args.store, args.name).show(1000, truncate=False)
+    elif args.job == "predict":
+        predict(spark, args.store, read_parquet(spark, args.requests, "prediction_requests")).show(1000, truncate=False)
+    elif args.job == "train":
+        train_outcomes(spark, args.store)
     elif args.job == "delete" and not delete(spark, args.store, args.name):
         raise SystemExit(f"the store has no dataset called {args.name!r}")
     else:

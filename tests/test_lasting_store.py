@@ -1,8 +1,10 @@
 """One store used by several runs."""
 
+import pytest
 import zstandard
 from pyspark.sql import functions as F
 
+from rookline.learning import train
 from rookline.operators import scan
 from rookline.plans import lasting_store
 from rookline.sources.tables import read_table
@@ -36,3 +38,25 @@ def test_lifecycle_changes_only_what_each_stage_names(spark, sf_tiny):
     assert stages[2] == stages[1] and stages[1][december][0] is None
     assert stages[3] == {n: x for n, x in stages[1].items() if n != december}
     assert stages[4] == stages[3] | {december: want[december]}
+
+
+def test_training_replaces_the_model_that_predictions_use(spark, sf_tiny, monkeypatch):
+    monkeypatch.setattr(train.train_model, "__defaults__", (1, *train.train_model.__defaults__[1:]))  # one epoch
+    found = lasting_store.model_refresh(spark, sf_tiny)
+    assert found.columns == ["stage", "request_id", "trained_on", "p_black_win", "p_draw", "p_white_win", "error"]
+    stages = {n: {r["request_id"]: tuple(r)[2:] for r in found.where(F.col("stage") == n).collect()} for n in (1, 2, 3)}
+    assert stages[1] == stages[2] and len(stages[1]) == read_table(spark, sf_tiny, "prediction_requests").count()
+    (before,), (after,) = ({row[0] for row in stages[n].values()} for n in (2, 3))
+    assert after > before and any(stages[3][key][1:] != row[1:] for key, row in stages[2].items())
+
+
+def test_a_refused_training_keeps_the_model(spark, sf_tiny, tmp_path):
+    games, datasets = read_table(spark, sf_tiny, "games"), read_table(spark, sf_tiny, "datasets")
+    model = lasting_store.model_of(spark, str(tmp_path))
+    train.train_model(spark, games, datasets, model, epochs=1)
+    requests = read_table(spark, sf_tiny, "prediction_requests")
+    before = lasting_store.predict(spark, str(tmp_path), requests).orderBy("request_id").collect()
+    with pytest.raises(train.TooFewRows):
+        train.train_model(spark, games.limit(50), datasets, model, epochs=1)
+    model.save_scaler(model.scaler().withColumn("mean", F.col("mean") + 1000))  # as if training had stopped halfway
+    assert lasting_store.predict(spark, str(tmp_path), requests).orderBy("request_id").collect() == before

@@ -27,13 +27,16 @@ RECORD = ("warc_type string, record_id string, refers_to string, target_uri stri
           "source_headers string, source_payload_digest string, block_digest string, block binary")
 FIELDS = [part.split()[0] for part in RECORD.split(", ")]
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
-BREAKS = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p"
-                    r"|pre|section|table|td|th|title|tr|ul)\b[^>]*>", re.I)
-TAG = re.compile(r"</?[a-z!][^>]*>", re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
-LINK = re.compile(r"""<(a|img|link|script|iframe)\b[^>]*?\b(?:href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+# Each pattern ends at the text's end if nothing closes it, so no part of a broken page is read again and again.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+TAG = re.compile(r"</?([a-z!][a-z0-9]*)[^>]*>", re.I)
+BREAKS = frozenset("address article aside blockquote br dd div dl dt footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre "
+                   "section table td th title tr ul".split())
+TITLE, TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile("</title", re.I)
+PAGE_TAG = re.compile(r"<html\b([^>]*)>", re.I)
+LANGUAGE = re.compile(r"""\blang\s*=\s*["']?([\w-]+)""", re.I)
+LINK_TAG = re.compile(r"<(a|img|link|script|iframe)\b([^>]*)>", re.I)
+ADDRESS = re.compile(r"""\b(?:href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
 CODING = re.compile(rb"^(?:transfer|content)-encoding[ \t]*:([^\r\n]*)", re.M | re.I)
@@ -80,18 +83,24 @@ def block_digest(block: bytes) -> str:
 
 def page_text(page: str) -> str:
     """Visible text, a line for each block element, white space collapsed."""
-    bare = TAG.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page)))
-    lines = (" ".join(line.split()) for line in html.unescape(bare).split("\n"))
+    tagged, end, rest = HIDDEN.sub(" ", page).rpartition(">")  # no tag ends after the last one
+    bare = TAG.sub(lambda tag: "\n" if tag[1].lower() in BREAKS else "", tagged + end)
+    lines = (" ".join(line.split()) for line in html.unescape(bare + rest).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
 def page_metadata(page: str, target: str) -> str:
     """``name: value`` lines: title, language and one ``outlink`` per distinct link."""
-    shown = HIDDEN.sub(" ", page)
-    found = [("title", match[1]) for match in [TITLE.search(shown)] if match]
-    found += [("language", match[1]) for match in [LANGUAGE.search(shown)] if match]
-    for tag, *values in LINK.findall(shown):
-        link = html.unescape("".join(values)).strip()
+    tagged, end, rest = HIDDEN.sub(" ", page).rpartition(">")
+    shown = tagged + end
+    title = TITLE.search(shown)
+    found = [("title", TITLE_END.split(shown[title.end():] + rest, maxsplit=1)[0])] if title else []
+    found += [("language", match[1]) for tag in [PAGE_TAG.search(shown)] if tag for match in [LANGUAGE.search(tag[1])] if match]
+    for tag, attributes in LINK_TAG.findall(shown):
+        address = ADDRESS.search(attributes)
+        if not address:
+            continue
+        link = html.unescape("".join(filter(None, address.groups()))).strip()
         try:
             found.append(("outlink", f"{urljoin(target, link)} {tag.lower()}"))
         except ValueError:  # not an address
@@ -144,7 +153,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
 def with_serialised(records: DataFrame) -> DataFrame:
     """Add ``record``: the complete WARC/1.1 record, ready to be written one after another."""
     def header(name: str, column: str):
-        return F.coalesce(F.concat(F.lit(f"{name}: "), F.col(column), F.lit("\r\n")), F.lit(""))
+        value = F.regexp_replace(column, r"[\r\n]+", " ")  # a line break would end the header
+        return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
     head = F.concat(F.lit("WARC/1.1\r\n"), header("WARC-Type", "warc_type"), header("WARC-Record-ID", "record_id"),
                     header("WARC-Refers-To", "refers_to"), header("WARC-Target-URI", "target_uri"),

@@ -21,6 +21,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -34,6 +35,7 @@ from rookline.llm.words import Memo
 
 LEAF_BYTES = 16      # halves up to this length are merged directly
 SEAM_TOKENS = 2      # tokens on either side of a seam in the first window
+SHORT_WINDOW = 256   # bytes up to which searching all pairs again is the fastest way to merge
 DECODE_LEAF = 4096   # ids joined at once at the bottom of the decoding tree
 
 
@@ -85,6 +87,8 @@ class TreeEncoder:
 
     def merge(self, data: bytes) -> list[bytes]:
         """Merge the lowest-ranked adjacent pair, leftmost first, until none has a rank."""
+        if len(data) > SHORT_WINDOW:
+            return self.merge_long(data)
         rank, none = self.ranks.get, len(self.ranks) + 256
         cuts = list(range(len(data) + 1))
         pairs = [rank(data[i:i + 2], none) for i in range(len(data) - 1)]
@@ -97,6 +101,31 @@ class TreeEncoder:
                 pairs[at] = rank(data[cuts[at]:cuts[at + 2]], none)
         return [data[start:stop] for start, stop in pairwise(cuts)]
 
+    def merge_long(self, data: bytes) -> list[bytes]:
+        """The same with the pairs in a heap, so that a seam whose window takes in a whole long piece stays cheap."""
+        rank, size, pairs = self.ranks.get, len(data), []
+        ends, before = list(range(1, size + 1)), list(range(-1, size - 1))  # of the token that starts at a byte
+
+        def offer(start: int) -> None:
+            if start >= 0 and ends[start] < size:
+                stop = ends[ends[start]]
+                if (found := rank(data[start:stop])) is not None:
+                    heappush(pairs, (found, start, stop))
+
+        for start in range(size - 1):
+            offer(start)
+        while pairs:
+            _, start, stop = heappop(pairs)
+            middle = ends[start]
+            if not 0 < middle < size or ends[middle] != stop:
+                continue  # one of the two was merged otherwise meanwhile
+            ends[start], ends[middle] = stop, 0
+            if stop < size:
+                before[stop] = start
+            offer(start)
+            offer(before[start])
+        return [data[start:stop] for start, stop in enumerate(ends) if stop]
+
 
 def decode_tree(ids: list[int], tokens: dict[int, bytes]) -> bytes:
     """Bytes of a token sequence: halves decoded on their own, then concatenated."""

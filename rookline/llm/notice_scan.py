@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -67,13 +68,15 @@ class NoticeFinder:
         """Number of words, and every place where a notice stands."""
         words = text.translate(WORDS_ONLY).split()
         line = f" {b' '.join(words).decode()} "
-        places = []
+        places, spaces = [], None
         for notice, seeds, pattern in self.notices:
             spans = self._exact(line, notice) if not notice.errors else self._fuzzy(line, notice, seeds, pattern)
+            if spans and spaces is None:
+                spaces = np.flatnonzero(np.frombuffer(line.encode("utf-32-le"), "<u4") == ord(" "))
             for start, stop, errors in sorted(spans):
-                first = line.count(" ", 0, start + 1) - 1
+                first = int(np.searchsorted(spaces, start, "right")) - 1
                 places.append({"label": notice.label, "exact": not notice.errors, "first_word": first, "errors": errors,
-                               "last_word": first + line.count(" ", start + 1, stop),
+                               "last_word": int(np.searchsorted(spaces, stop)) - 1,
                                "similarity": 1 - errors / len(notice.words)})
         return len(words), places
 
@@ -87,15 +90,17 @@ class NoticeFinder:
     @staticmethod
     def _fuzzy(line: str, notice: Notice, seeds: list, pattern: regex.Pattern) -> set[tuple[int, int, int]]:
         spans: set[tuple[int, int, int]] = set()
+        covered = bytearray(len(line))  # 1 where a found span lies
         for offset, seed in seeds:
             at = -1
             while (at := line.find(seed, at + 1)) >= 0:
-                if any(start <= at < stop for start, stop, _ in spans):
+                if covered[at]:
                     continue
                 start = max(1, at - offset - notice.errors)
                 found = pattern.search(line, start, start + len(notice.words) + 2 * notice.errors)
                 if found:
                     spans.add((*found.span(), sum(found.fuzzy_counts)))
+                    covered[found.start():found.end()] = b"\1" * len(found[0])
         return spans
 
 

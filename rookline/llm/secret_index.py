@@ -14,6 +14,7 @@ so it may name too many documents, never too few.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -52,6 +53,7 @@ RULES = [
 ]
 # Strings (and alternatives of a query) followed up at once; more are not told apart.
 MAX_STRINGS = 16
+BLOCK = 128  # matches of one text whose places are added up together
 
 
 def _strings(item: tuple) -> set[str] | None:
@@ -127,23 +129,49 @@ def candidates(postings: DataFrame, rules: list[SecretRule]) -> DataFrame:
     return stored(found, "secret-candidates")  # its true size then decides how it is joined
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array of whole numbers from 0 up.
+
+    An array that grows by an element is copied each time. So totals grow only
+    within blocks, and each block starts from the total of those before it.
+    """
+    zero = F.lit(0).cast("long")
+
+    def totals(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.array(start), lambda seen, value: F.concat(seen, F.array(combine(F.element_at(seen, -1), value))))
+
+    def joined(blocks: Column) -> Column:
+        starts = totals(F.transform(blocks, lambda block: F.aggregate(block, zero, combine)), zero)
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)),
+                                    lambda block, start: F.slice(totals(block, start), 2, BLOCK)))
+
+    def cut(whole: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(BLOCK)), lambda at: F.slice(whole, at, BLOCK))
+
+    return _with(values, lambda whole: _with(cut(whole), joined))
+
+
 def _spans(text: Column, rule: SecretRule, order: int) -> Column:
     """Spans of one rule in code points, from the lengths of its matches and of the text between them."""
     pattern = F.lit(rule.pattern)
-    parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
+    found = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("secret"))
-    none = F.array().cast("array<struct<start:bigint,order:int,stop:bigint,kind:string>>")
+    parts = F.transform(found, lambda part: F.struct(
+        F.char_length(part["gap"]).cast("long").alias("gap"), F.coalesce(F.char_length(part["match"]), F.lit(0)).cast("long").alias("match"),
+        F.coalesce(part["match"].isNotNull() & (F.char_length(part["secret"]) >= rule.min_length), F.lit(False)).alias("keep")))
 
-    def add(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.char_length(part["gap"])
-        stop = start + F.coalesce(F.char_length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), stop.alias("stop"), F.lit(rule.kind).alias("kind"))
-        keep = part["match"].isNotNull() & (F.char_length(part["secret"]) >= rule.min_length)
-        return F.struct(stop.alias("at"), F.when(keep, F.concat(seen["spans"], F.array(span)))
-                        .otherwise(seen["spans"]).alias("spans"))
+    def span(part: Column, stop: Column) -> Column:
+        return F.when(part["keep"], F.struct((stop - part["match"]).alias("start"), F.lit(order).alias("order"), stop.alias("stop"),
+                                             F.lit(rule.kind).alias("kind")))
 
-    return F.aggregate(parts, F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")), add, lambda x: x["spans"])
+    return _with(parts, lambda held: F.array_compact(F.zip_with(
+        held, _running(F.transform(held, lambda part: part["gap"] + part["match"]), lambda a, b: a + b), span)))
 
 
 def scan_secrets(docs: DataFrame, rules: list[SecretRule] = RULES, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -167,13 +195,19 @@ def scan_secrets(docs: DataFrame, rules: list[SecretRule] = RULES, key: str = "d
 
 def redact(text: Column, secrets: Column) -> Column:
     """The text with every span replaced by its kind in angle brackets; overlapping spans become one."""
-    def cut(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        gap = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        return F.struct(F.greatest(done["at"], span["stop"]).alias("at"),
-                        F.when(fresh, F.concat(done["text"], gap, F.lit("<"), span["kind"], F.lit(">")))
-                        .otherwise(done["text"]).alias("text"))
-
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-    return F.when(F.size(secrets) == 0, text).otherwise(F.aggregate(
-        secrets, start, cut, lambda x: F.concat(x["text"], F.substring(text, (x["at"] + 1).cast("int"), F.char_length(text)))))
+    # With four bytes for every code point, a piece is found without counting from the start of the text.
+    wide = F.encode(text, "UTF-32")
+
+    def between(whole: Column, start: Column, stop: Column) -> Column:
+        return F.decode(F.substring(whole, (start * 4 + 1).cast("int"), ((stop - start) * 4).cast("int")), "UTF-32")
+
+    def pieces(whole: Column, spans: Column, reached: Column) -> Column:
+        def piece(span: Column, place: Column) -> Column:
+            done = F.when(place == 0, F.lit(0).cast("long")).otherwise(F.get(reached, place - 1))
+            return F.when(span["start"] >= done, F.concat(between(whole, done, span["start"]), F.lit("<"), span["kind"], F.lit(">"))) \
+                .otherwise("")
+        tail = between(whole, F.element_at(reached, -1), (F.octet_length(whole) / 4).cast("long"))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), tail)
+
+    return F.when(F.size(secrets) == 0, text).otherwise(_with(wide, lambda whole: _with(secrets, lambda spans: _with(
+        _running(F.transform(spans, lambda span: span["stop"]), lambda a, b: F.greatest(a, b)), lambda reached: pieces(whole, spans, reached)))))

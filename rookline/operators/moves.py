@@ -19,6 +19,7 @@ GAME_ENDS = ["1-0", "0-1", "1/2-1/2", "*"]
 PIECES = r"\{[^}]*\}?|[^\s{]+"   # a comment, closed or not, or a token
 MOVE_NUMBER = r"^[0-9]+\.+$"
 
+EVAL_LIMIT = 10      # pawns
 COMMON_SHARE = 1000  # a sequence is common if one record in so many begins with it
 
 
@@ -45,6 +46,26 @@ def _tag(comments: Column, name: str) -> Column:
     return F.regexp_extract(comments, rf"\[%{name} ([^\]{{}}]*)\]", 1)
 
 
+def _number(score: Column) -> Column:
+    """Evaluation in pawns; NULL for a mate or another form."""
+    return F.when(score.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), score.try_cast("double"))
+
+
+def _mate(score: Column) -> Column:
+    """Moves to the mate that an evaluation announces, negative if Black mates; else NULL."""
+    return F.when(score.rlike("^#[+-]?[0-9]+$"), F.substring(score, 2, 20).try_cast("int"))
+
+
+def _places_and_next() -> Column:
+    """Of each half-move, its place among the pieces (``at``) and that of the next one (``next``)."""
+    return F.arrays_zip(F.col("places").alias("at"), F.slice(F.concat("places", F.array(F.size("pieces") + 1)), 2, 1 << 30).alias("next"))
+
+
+def _comments(move: Column) -> Column:
+    """What stands between a half-move and the next one."""
+    return F.array_join(F.slice("pieces", move["at"] + 1, move["next"] - move["at"] - 1), " ")
+
+
 def half_moves(records: DataFrame) -> DataFrame:
     """One row per half-move of ``(dataset, first_line_no, pgn)`` records, with its clock and evaluation.
 
@@ -53,17 +74,54 @@ def half_moves(records: DataFrame) -> DataFrame:
     one in another form is NULL. Records without half-moves give no row.
     """
     keys = ["dataset", "first_line_no"]
-    found = _with_moves(records, *keys).select(
-        *keys, "pieces", F.posexplode(F.arrays_zip(F.col("places").alias("at"), F.slice(F.concat("places", F.array(F.size("pieces") + 1)), 2, 1 << 30).alias("next"))))
-    comments = F.array_join(F.slice("pieces", F.col("col.at") + 1, F.col("col.next") - F.col("col.at") - 1), " ")
-    moves = found.select(*keys, (F.col("pos") + 1).alias("ply"), F.get("pieces", F.col("col.at") - 1).alias("san"), comments.alias("comments")) \
+    found = _with_moves(records, *keys).select(*keys, "pieces", F.posexplode(_places_and_next()))
+    moves = found.select(*keys, (F.col("pos") + 1).alias("ply"), F.get("pieces", F.col("col.at") - 1).alias("san"), _comments(F.col("col")).alias("comments")) \
         .withColumns({"clock": _tag(F.col("comments"), "clk"), "score": _tag(F.col("comments"), "eval")})
     clock = F.split("clock", ":")
     seconds = F.get(clock, 0).try_cast("long") * 3600 + F.get(clock, 1).try_cast("long") * 60 + F.get(clock, 2).try_cast("long")
     return moves.select(
         *keys, "ply", "san", F.when(F.col("clock").rlike("^[0-9]+:[0-9]{2}:[0-9]{2}$"), seconds.try_cast("int")).alias("clock_seconds"),
-        F.when(F.col("score").rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), F.col("score").try_cast("double")).alias("eval"),
-        F.when(F.col("score").rlike("^#[+-]?[0-9]+$"), F.substring("score", 2, 20).try_cast("int")).alias("mate_in"))
+        _number(F.col("score")).alias("eval"), _mate(F.col("score")).alias("mate_in"))
+
+
+def move_accuracy(records: DataFrame) -> DataFrame:
+    """Mean loss per half-move of every player, in pawns, by the engine evaluations in the records.
+
+    A half-move counts if it and the one before it are evaluated; what the
+    player's own prospects fall by is its loss. Evaluations are held to
+    ``EVAL_LIMIT`` pawns either way, which is also what a mate is worth. Losses are
+    added up inside each record, so only one row per record and player is grouped.
+    """
+    header = scan.header_block("pgn")
+    named = records.select("pgn", *[scan.tag_value(header, tag).alias(tag) for tag in ("White", "Black")])
+    limit = F.lit(float(EVAL_LIMIT))
+
+    def value(score: Column) -> Column:
+        mate = _mate(score)
+        return F.when(mate < 0, -limit).when(mate >= 0, limit).otherwise(F.greatest(-limit, F.least(limit, _number(score))))
+
+    def held(score: Column) -> Column:  # greatest and least skip NULLs
+        return F.when(_mate(score).isNotNull() | _number(score).isNotNull(), value(score))
+
+    def loss(now: Column, i: Column) -> Column:
+        rise = now - F.get("values", i - 1)
+        return F.when(rise.isNotNull(), F.greatest(F.lit(0.0), F.when(i % 2 == 0, -rise).otherwise(rise)))
+
+    losses = _with_moves(named, "White", "Black") \
+        .select("White", "Black", F.transform(_places_and_next(), lambda move: _tag(_comments(move), "eval")).alias("scores")) \
+        .select("White", "Black", F.transform("scores", held).alias("values")) \
+        .select("White", "Black", F.transform("values", loss).alias("losses"))
+    alone = F.coalesce(F.col("White") == F.col("Black"), F.lit(False))  # one name on both sides has one row
+
+    def side(name: str, parity: int) -> Column:
+        own = F.filter("losses", lambda lost, i: lost.isNotNull() & ((i % 2 == parity) | alone))
+        return F.struct(F.col(name).alias("player"), own.alias("own"))
+
+    sides = losses.select(F.explode(F.when(alone, F.array(side("White", 0))).otherwise(F.array(side("White", 0), side("Black", 1)))).alias("side"))
+    totals = sides.select("side.player", F.size("side.own").cast("long").alias("half_moves"),
+                          F.aggregate("side.own", F.lit(0.0), lambda a, b: a + b).alias("lost"))
+    return totals.where("player is not null and half_moves > 0").groupBy("player").agg(
+        F.count("*").alias("games"), F.sum("half_moves").alias("half_moves"), (F.sum("lost") / F.sum("half_moves")).alias("mean_loss"))
 
 
 def common_openings_tree(spark: SparkSession, records: DataFrame, share: int = COMMON_SHARE) -> DataFrame:

@@ -11,10 +11,8 @@ from rookline.operators import scan
 
 def _line_counts(lines: DataFrame) -> DataFrame:
     """Per archive: rows, and distinct line numbers (redelivered copies removed)."""
-    distinct_lines = lines.select("archive", "line_no").distinct()
-    per = distinct_lines.groupBy("archive").agg(F.count("*").alias("lines"))
-    rows = lines.groupBy("archive").agg(F.count("*").alias("rows"))
-    return rows.join(per, "archive")
+    return lines.groupBy("archive", "line_no").agg(F.count("*").alias("copies")) \
+        .groupBy("archive").agg(F.sum("copies").alias("rows"), F.count("*").alias("lines"))
 
 
 def archive_ingest_stats(lines: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -51,15 +49,11 @@ def ingest_quality_report(lines: DataFrame) -> DataFrame:
 def duplicate_records(records: DataFrame) -> DataFrame:
     """Record texts occurring more than once, with their first occurrence.
 
-    A 64-bit hash finds candidate texts while shuffling only hashes; only
-    records whose hash repeats are then grouped by their exact text, so a
-    collision can never merge two different texts.
+    Texts are told apart by their SHA-256, so one pass does and no text is
+    shuffled to be compared.
     """
-    hashed = records.withColumn("h", F.xxhash64("pgn"))
-    repeated = hashed.groupBy("h").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("h")
-    candidates = hashed.join(repeated, "h", "left_semi")
     first = F.min(F.struct("dataset", "first_line_no"))
-    grouped = candidates.groupBy("h", "pgn").agg(first.alias("first"), F.count("*").alias("copies")) \
+    grouped = records.groupBy(F.sha2("pgn", 256).alias("digest")).agg(first.alias("first"), F.count("*").alias("copies")) \
         .where(F.col("copies") > 1)
     return grouped.select(F.col("first.dataset").alias("dataset"),
                           F.col("first.first_line_no").alias("first_line_no"), "copies")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookline.operators import sampling, scan
+from rookline.operators import rewrite, sampling, scan
 from rookline.session import scratch_path
 from rookline.sources import archives
 from rookline.sources.tables import read_table
@@ -42,3 +42,8 @@ def pgn_sample_export(spark: SparkSession, folder: str) -> DataFrame:
     export_example(spark, read_table(spark, folder, "pgn_lines"), target)
     back = archives.read_archive_lines(spark, f"{target}/{archives.EXAMPLE_DATASET}{archives.ARCHIVE_SUFFIX}")
     return scan.scan_records(back).select("pgn")
+
+
+def clean_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All archives rewritten: each game once, in the month it was played; one row per distinct record."""
+    return rewrite.rewrite_archives(scan.scan_records(read_table(spark, folder, "pgn_lines")), scratch_path(spark, "clean-archives"))

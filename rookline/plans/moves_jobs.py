@@ -18,6 +18,11 @@ def opening_explorer(spark: SparkSession, folder: str) -> DataFrame:
     return moves.common_openings_tree(spark, scan.scan_records(read_table(spark, folder, "pgn_lines")))
 
 
+def move_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How accurately every player plays by the engine evaluations in the archives."""
+    return moves.move_accuracy(scan.scan_records(read_table(spark, folder, "pgn_lines")))
+
+
 def player_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every player's record over all archives."""
     return moves.player_records(read_table(spark, folder, "pgn_lines"))

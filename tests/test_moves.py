@@ -118,3 +118,28 @@ def test_no_lines_give_no_rows(spark, lines):
     records = scan.scan_records(lines.limit(0))
     assert moves.half_moves(records).isEmpty() and moves.common_openings_tree(spark, records).isEmpty()
     assert moves.player_records(lines.limit(0)).isEmpty()
+
+
+def test_accuracy_equals_a_plain_reading(spark, lines, games):
+    draw = random.Random(9)
+    scores = ["0.3", "-1.25", "#3", "#-2", "#0", "14.5", "-99", "?", ""]
+    more = [f'[Event "y"]\n[White "{draw.choice("AB?")}"]\n[Black "{draw.choice("AB")}"]\n\n' +
+            " ".join(f"m{i} {{ [%eval {draw.choice(scores)}] }}" for i in range(draw.randrange(30))) for _ in range(200)]
+    games = [*games, *(game.strip() for game in more)]
+    rows = [line for game in games for line in [*game.split("\n"), ""]]
+    found = defaultdict(lambda: [set(), 0, 0.0])
+    for number, game in enumerate(games):
+        tags = dict(re.findall(r'^\[(\w+) "(.*)"\]$', game, re.M))
+        before = None
+        for ply, _, _, score, mate in read_moves(game):
+            value = (-10 if mate < 0 else 10) if mate is not None else score if score is None else max(-10, min(10, score))
+            name = tags.get("White" if ply % 2 else "Black")
+            if None not in (value, before, name):
+                found[name][0].add(number)
+                found[name][1] += 1
+                found[name][2] += max(0, before - value if ply % 2 else value - before)
+            before = value
+    got = moves.move_accuracy(scan.scan_records(spark.createDataFrame(
+        [("m.pgn.zst", i, line) for i, line in enumerate(rows)], lines.schema))).collect()
+    assert {row["player"]: tuple(row)[1:] for row in got} == \
+        {name: (len(played), n, pytest.approx(lost / n)) for name, (played, n, lost) in found.items()}

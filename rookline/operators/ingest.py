@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookline.operators import scan
+from rookline.operators import moves, scan
 from rookline.sources import fs
 from rookline.sources.archives import archive_for_dataset, dataset_for_month, dataset_of_file, read_archive_records
 from rookline.sources.store import GameStore
@@ -156,3 +156,25 @@ def refresh_from_archives(store: GameStore, lines: DataFrame) -> list[str]:
         store.register(store.spark.createDataFrame([(n,) for n in fresh], "name string"))
     ingest_datasets(store, lines, store.ids_of(names))
     return names
+
+
+def add_half_moves(store: GameStore, lines: DataFrame) -> list[int]:
+    """Give the store's games a column ``half_moves``, filled wherever their archive is still there.
+
+    The games of each registered dataset whose archive has lines are replaced by
+    all records of that archive. Other games keep their values and have NULL. Safe
+    to run again. Returns the ids of the replaced datasets.
+    """
+    store.add_column("half_moves", "int")
+    archive = archive_for_dataset(F.col("name"))
+    present = store.datasets().select("id", "name", archive.alias("archive")) \
+        .join(lines.select("archive").distinct(), "archive").select("id", "name", "archive").collect()  # a row per dataset
+    ids = sorted(row["id"] for row in present)
+    if ids:
+        wanted = store.spark.createDataFrame([(row["name"], row["id"]) for row in present], "dataset string, dataset_id int")
+        records = scan.scan_records(lines.where(F.col("archive").isin(sorted({row["archive"] for row in present}))))
+        games = scan.encode_records(moves.with_half_move_count(records), ["dataset", "half_moves"]).join(F.broadcast(wanted), "dataset")
+        store.drop_games(ids)
+        store.append_games(games.drop("dataset"), ids)
+        store.set_game_counts(ids)
+    return ids

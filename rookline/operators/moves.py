@@ -46,6 +46,11 @@ def _tag(comments: Column, name: str) -> Column:
     return F.regexp_extract(comments, rf"\[%{name} ([^\]{{}}]*)\]", 1)
 
 
+def with_half_move_count(records: DataFrame) -> DataFrame:
+    """Add ``half_moves``: how many half-moves the record's ``pgn`` holds (0 if none)."""
+    return _with_moves(records, *records.columns).select(*records.columns, F.coalesce(F.size("places"), F.lit(0)).alias("half_moves"))
+
+
 def _number(score: Column) -> Column:
     """Evaluation in pawns; NULL for a mate or another form."""
     return F.when(score.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), score.try_cast("double"))

@@ -130,6 +130,21 @@ def store_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     return found
 
 
+def half_moves_by_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset and number of half-moves: stored games, and how many of them White won."""
+    return open_store(spark, root).games().groupBy("dataset_id", "half_moves").agg(
+        F.count("*").alias("games"), F.count_if(F.col("result") == 2).alias("white_wins"))
+
+
+def store_add_feature(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the number of half-moves to a store in use, in one session, and count by it in another."""
+    root = scratch_path(spark, "store")
+    GameStore(spark, root).open(registry=read_table(spark, folder, "datasets"), attach=table_path(folder, "games"))
+    session = spark.newSession()
+    ingest.add_half_moves(open_store(session, root), read_table(session, folder, "pgn_lines"))
+    return half_moves_by_dataset(spark, root)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="rookline.plans.lasting_store")
     parser.add_argument("store")

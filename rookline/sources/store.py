@@ -4,6 +4,7 @@ Layout under the store's root folder::
 
     registry/v=<n>/    full snapshot of the datasets registry, version n
     manifest/v=<n>/    live game batches, version n: (path, dataset_id) pairs
+    columns/v=<n>/     columns added to the games table since, version n
     games/b=<batch>/dataset_id=<id>/part-*.parquet   appended game batches
 
 Game files are written once and never changed. A change to the store
@@ -41,6 +42,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("dataset_id", T.IntegerType()),
     T.StructField("max_id", T.LongType()),  # largest game id the batch holds
 ])
+COLUMNS_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("type", T.StringType())])
 
 
 class GameStore:
@@ -88,18 +90,25 @@ class GameStore:
     def _entries(self) -> DataFrame:
         return self._read_version("manifest", MANIFEST_SCHEMA)
 
+    def games_schema(self) -> T.StructType:
+        """The games table's columns, added ones last."""
+        added = versions.read_latest(self.spark, f"{self.root}/columns", COLUMNS_SCHEMA)
+        rows = [] if added is None else added.orderBy("name").collect()
+        return T.StructType(GAMES_SCHEMA.fields + [T.StructField(r["name"], T.DataType.fromDDL(r["type"])) for r in rows])
+
     def games(self) -> DataFrame:
-        """Every live game: one pruned scan per batch, unioned."""
+        """Every live game: one pruned scan per batch, unioned. Added columns are NULL in older batches."""
+        schema = self.games_schema()
         by_path: dict[str, list[int | None]] = {}
         for path, dataset_id in self.manifest():
             by_path.setdefault(path, []).append(dataset_id)
         scans = []
         for path in sorted(by_path):
             ids = by_path[path]
-            scans.append(self.spark.read.schema(GAMES_SCHEMA).parquet(path)
-                         .where(_id_filter(ids)).select(*GAMES_SCHEMA.fieldNames()))
+            scans.append(self.spark.read.schema(schema).parquet(path)
+                         .where(_id_filter(ids)).select(*schema.fieldNames()))
         if not scans:
-            return self.spark.createDataFrame([], GAMES_SCHEMA)
+            return self.spark.createDataFrame([], schema)
         return functools.reduce(DataFrame.unionByName, scans)
 
     def table_counts(self) -> DataFrame:
@@ -159,6 +168,13 @@ class GameStore:
         return {r["name"]: r["id"] for r in rows}
 
     # -- game changes -------------------------------------------------------------
+    def add_column(self, name: str, kind: str) -> None:
+        """Add a column (``kind``: its SQL type) to the games table; one that exists stays as it is."""
+        fields = self.games_schema().fields
+        if name not in [field.name for field in fields]:
+            added = [(field.name, field.dataType.simpleString()) for field in fields[len(GAMES_SCHEMA.fields):]]
+            self._write_version("columns", self.spark.createDataFrame([*added, (name, kind)], COLUMNS_SCHEMA), COLUMNS_SCHEMA)
+
     def next_game_id(self) -> int:
         """One past the largest id of any live batch, read from the manifest alone."""
         top = self._entries().agg(F.max("max_id")).first()[0]
@@ -167,7 +183,8 @@ class GameStore:
     def append_games(self, games: DataFrame, dataset_ids: list[int | None], tag: str | None = None) -> str:
         """Append games (with ``dataset_id`` set) as a new batch; returns its path.
 
-        Rows get new ids unique in the store; nothing is deduplicated.
+        Rows get new ids unique in the store; nothing is deduplicated. Added
+        columns that ``games`` lacks are NULL.
         ``dataset_ids`` lists the ids the batch may contain; ``tag`` names
         the batch so that a repeated job can see it was already appended.
         """
@@ -175,7 +192,8 @@ class GameStore:
         name = f"{tag}-{uuid.uuid4().hex}" if tag else uuid.uuid4().hex
         path = f"{self.root}/games/b={name}"
         with_ids = games.withColumn("id", F.lit(base) + F.monotonically_increasing_id())
-        with_ids.select(*[F.col(f.name).cast(f.dataType) for f in GAMES_SCHEMA.fields]) \
+        with_ids.select(*[(F.col(f.name) if f.name in with_ids.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                          for f in self.games_schema().fields]) \
             .write.mode("errorifexists").partitionBy("dataset_id").parquet(path)
         # Parquet footers answer this without reading the rows.
         top = self.spark.read.schema(GAMES_SCHEMA).parquet(path).agg(F.max("id")).first()[0]

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,6 +85,8 @@ PROGRESS_SCHEMA = T.StructType([
     T.StructField("dataset_id", T.IntegerType()),  # NULL: archive skipped
     T.StructField("last_batch", T.LongType()),
     T.StructField("dirty", T.BooleanType()),  # a line arrived inside an already ingested range
+    T.StructField("open_parts", T.ArrayType(T.StructType([  # staged parts with lines from done_before on
+        T.StructField("path", T.StringType()), T.StructField("last_line", T.LongType())]))),
 ])
 META_SCHEMA = T.StructType([T.StructField("start_max_id", T.IntegerType())])
 STAGED_SCHEMA = T.StructType(PGN_LINES_SCHEMA.fields + [T.StructField("batch", T.LongType()),
@@ -125,6 +127,13 @@ class LineIngest:
         return self.spark.read.schema(STAGED_SCHEMA).option("basePath", f"{self.work}/lines") \
             .parquet(f"{self.work}/lines")
 
+    def _open_lines(self, parts: dict[str, list[tuple[str, int]]], archives: list[str]) -> DataFrame:
+        """Staged lines of these archives, from the parts that hold lines not ingested yet."""
+        paths = sorted({path for archive in archives for path, _ in parts.get(archive, [])})
+        if not paths:
+            return self.spark.createDataFrame([], PGN_LINES_SCHEMA)
+        return self.spark.read.schema(PGN_LINES_SCHEMA).parquet(*paths).where(F.col("archive").isin(archives))
+
     def progress(self) -> DataFrame:
         df = versions.read_latest(self.spark, f"{self.work}/progress", PROGRESS_SCHEMA)
         return df if df is not None else self.spark.createDataFrame([], PROGRESS_SCHEMA)
@@ -154,8 +163,7 @@ class LineIngest:
             attempt = f"attempt={uuid.uuid4().hex}"
             batch.select(*PGN_LINES_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(f"{folder}/{attempt}")
             done = [attempt]
-        staged = self.spark.read.schema(PGN_LINES_SCHEMA).parquet(f"{folder}/{done[0]}")
-        self._advance(staged, batch_id)
+        self._advance(f"{folder}/{done[0]}", batch_id)
 
     def _late_archives(self, staged: DataFrame, batch_id: int, done: dict[str, int | None]) -> set[str]:
         """Archives that received a new line below their ingested range in this batch."""
@@ -178,18 +186,21 @@ class LineIngest:
         fresh = late.join(earlier, ["archive", "line_no"], "left_anti")
         return {r[0] for r in fresh.select("archive").distinct().collect()}
 
-    def _advance(self, staged: DataFrame, batch_id: int) -> None:
+    def _advance(self, part: str, batch_id: int) -> None:
+        staged = self.spark.read.schema(PGN_LINES_SCHEMA).parquet(part)
         rows = self.progress().collect()
         if rows and max(r["last_batch"] for r in rows) >= batch_id:
             return  # applied before a restart
         done = {r["archive"]: r["done_before"] for r in rows}
         known = {r["archive"]: r["dataset_id"] for r in rows}
         dirty = {r["archive"] for r in rows if r["dirty"]}
-        every = self.staged_lines().drop("batch", "attempt")
-        archives = sorted(r[0] for r in staged.select("archive").distinct().collect())
+        reach = {r["archive"]: r["last"] for r in staged.groupBy("archive").agg(F.max("line_no").alias("last")).collect()}
+        archives = sorted(reach)
+        parts = _open_parts(rows)
+        for archive, last in reach.items():
+            parts.setdefault(archive, []).append((part, last))
         dirty |= self._late_archives(staged, batch_id, done)
         ids = self._ids(archives, known)
-        lines = every.where(F.col("archive").isin(archives))
         # The latest start so far: this batch's latest, or the range already ingested.
         newest = staged.where(F.col("line").startswith(scan.RECORD_START)) \
             .groupBy("archive").agg(F.max("line_no").alias("frontier")).collect()
@@ -200,10 +211,12 @@ class LineIngest:
         if upper and not self.store.has_batch(tag):
             self.store.drop_batches(OPEN_RECORDS)  # written anew when the stream pauses
             ranges = [(a, done.get(a), hi) for a, hi in upper.items()]
-            self._append(lines, ranges, ids, tag)
+            self._append(self._open_lines(parts, sorted(upper)), ranges, ids, tag)
         for a, hi in upper.items():
             done[a] = max(hi, done.get(a) or hi)
-        table = [(a, done.get(a), ids.get(a, known.get(a)), batch_id, a in dirty)
+        # Later batches read only the parts that reach beyond what is ingested, however long the stream has run.
+        table = [(a, done.get(a), ids.get(a, known.get(a)), batch_id, a in dirty,
+                  [(path, last) for path, last in parts.get(a, []) if done.get(a) is None or last >= done[a]])
                  for a in sorted(set(done) | set(ids) | set(known))]
         versions.write_next(self.spark, f"{self.work}/progress",
                             self.spark.createDataFrame(table, PROGRESS_SCHEMA), PROGRESS_SCHEMA)
@@ -235,7 +248,8 @@ class LineIngest:
             self.store.drop_games(late)
         if live:
             ranges = [(r["archive"], None if r["dirty"] else r["done_before"], None) for r in live]
-            self._append(self.staged_lines().drop("batch", "attempt"), ranges,
+            lines = self.staged_lines().drop("batch", "attempt") if late else self._open_lines(_open_parts(live), [r["archive"] for r in live])
+            self._append(lines, ranges,
                          {r["archive"]: r["dataset_id"] for r in live}, OPEN_RECORDS)
         ids = sorted({r["dataset_id"] for r in self.progress().collect() if r["dataset_id"] is not None})
         self.store.set_game_counts(ids)
@@ -256,6 +270,11 @@ class LineIngest:
                                                      "black_wins", "null_results")
 
 
+def _open_parts(progress: list[Row]) -> dict[str, list[tuple[str, int]]]:
+    """Of each archive, the staged parts with lines not ingested yet, and the last line number in each."""
+    return {r["archive"]: [tuple(part) for part in r["open_parts"]] for r in progress}
+
+
 def ingest_lines(spark: SparkSession, lines_folder: str, store: GameStore, work: str, checkpoint: str,
                  glob: str | None = None, files_per_trigger: int | None = None) -> LineIngest:
     """Run the streamed ingest until the landing folder is drained, then finish it."""

@@ -79,3 +79,16 @@ def test_line_ingest_goes_on_after_a_pause(spark, sf_tiny):
     got = store.games().select(*columns)
     assert got.count() == want.count() and got.exceptAll(want).isEmpty()
     assert {r["game_count"] for r in store.datasets().collect()} == {r["games"] for r in job.ingested().collect()}
+
+
+def test_a_batch_reads_only_parts_with_open_records(spark, tmp_path):
+    """Games made up for the test: one more arrives with each batch, and every batch leaves one record open."""
+    store = GameStore(spark, str(tmp_path / "store")).open()
+    job = jobs.LineIngest(spark, store, str(tmp_path / "state"))
+    for batch in range(4):
+        rows = [("m.pgn.zst", batch * 10 + i, line) for i, line in enumerate(['[Event "x"]', '[Result "1-0"]', "", "1. e4 1-0"])]
+        job.process(spark.createDataFrame(rows, "archive string, line_no long, line string"), batch)
+        row = job.progress().first()
+        assert row["done_before"] == batch * 10 and [part["last_line"] for part in row["open_parts"]] == [batch * 10 + 3]
+    job.finish()
+    assert store.games().where("result = 2").count() == 4

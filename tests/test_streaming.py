@@ -5,8 +5,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from rookline.operators import analytics, scan
+from rookline.plans import model_jobs, stream_jobs
 from rookline.sources.store import GameStore
-from rookline.sources.tables import read_table
+from rookline.sources.tables import DATASETS_SCHEMA, read_table
 from rookline.streaming import jobs
 
 
@@ -92,3 +93,21 @@ def test_a_batch_reads_only_parts_with_open_records(spark, tmp_path):
         assert row["done_before"] == batch * 10 and [part["last_line"] for part in row["open_parts"]] == [batch * 10 + 3]
     job.finish()
     assert store.games().where("result = 2").count() == 4
+
+
+def test_tables_of_several_files_are_streamed_whole(spark, tmp_path):
+    """Games, archive lines and requests made up for the test, each table a folder of files."""
+    folder = str(tmp_path)
+    spark.range(200).selectExpr("id", "cast(id % 3 as short) result", "cast(1500 + id as int) white_elo", "cast(1600 - id as int) black_elo",
+                                "cast(id % 5 as short) eco", "concat('Opening ', id % 4) opening", "300 time_control", "1 dataset_id") \
+        .repartition(3).write.parquet(f"{folder}/games.parquet")
+    spark.range(40).selectExpr("id request_id", "1500 white_elo", "cast(1400 + id as int) black_elo", "if(id = 7, 'x', 'B20') eco", "'300+0' time_control",
+                               "timestamp_ntz '2024-01-01 00:00:00' requested_at").repartition(3).write.parquet(f"{folder}/prediction_requests.parquet")
+    spark.createDataFrame([("m_2024-01.pgn.zst", i, line) for i, line in enumerate(['[Event "x"]', '[Result "1-0"]', "", "1. e4 1-0"] * 5)],
+                          "archive string, line_no long, line string").repartition(3).write.parquet(f"{folder}/pgn_lines.parquet")
+    spark.createDataFrame([], DATASETS_SCHEMA).write.parquet(f"{folder}/datasets.parquet")
+
+    assert {r["opening"]: r["games"] for r in stream_jobs.opening_counts_stream(spark, folder).collect()} == {f"Opening {i}": 50 for i in range(4)}
+    assert [(r["games"], r["white_wins"]) for r in stream_jobs.ingest_stream(spark, folder).collect()] == [(5, 5)]
+    got, want = stream_jobs.predict_stream(spark, folder), model_jobs.predict_outcomes(spark, folder)
+    assert sorted(got.collect()) == sorted(want.collect()) and got.count() == 40

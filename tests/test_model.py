@@ -147,6 +147,14 @@ def test_evaluation_agrees_with_training_metrics(spark, trained):
     assert abs(diag / result.n_val - ev["validation"]["accuracy"]) < 1e-9
 
 
+def test_one_split_can_be_scored_alone(spark, trained):
+    store, result, games = trained
+    whole = scoring.scored_split(spark, games, store).where("split = 'validation'").orderBy("id").toPandas()
+    alone = scoring.scored_split(spark, games, store, only="validation").orderBy("id").toPandas()
+    assert len(alone) == result.n_val and (alone[["id", "split", "label"]] == whole[["id", "split", "label"]]).all(axis=None)
+    assert np.allclose(alone[scoring.PROBABILITIES], whole[scoring.PROBABILITIES], rtol=0, atol=1e-12)
+
+
 def test_saved_model_scores_the_same_after_reload(spark, trained, sf_tiny):
     store, _, _ = trained
     requests = read_table(spark, sf_tiny, "prediction_requests")

@@ -1,6 +1,7 @@
 """Outcome network: gradients, training behaviour, scoring and requests."""
 
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -90,6 +91,19 @@ def test_fitting_is_bounded_and_scoring_is_not(spark, sf_tiny, trained):
     assert sorted(drawn.collect()) == sorted(train.draw_rows(rows.repartition(3), 10_000, 1, 1000).collect())
 
 
+def test_scoring_holds_one_block_of_rows_at_a_time():
+    params, state = network.init_params(5)
+    rng = np.random.default_rng(2)
+    numeric, eco = rng.standard_normal((20_000, 3)), rng.integers(0, 500, 20_000)
+    tracemalloc.start()
+    found = network.predict_proba(params, state, numeric, eco)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000
+    for row in (0, network.INFER_ROWS, 19_999):
+        assert np.allclose(found[row], network.predict_proba(params, state, numeric[row:row + 1], eco[row:row + 1])[0], rtol=0, atol=1e-12)
+
+
 def test_codes_without_an_embedding_train_and_score(spark, sf_tiny):
     odd = read_table(spark, sf_tiny, "games").where("result is not null").limit(300).withColumn(
         "eco", F.when(F.col("id") % 2 == 0, 700).when(F.col("id") % 3 == 0, -1).otherwise(F.col("eco")).cast("short"))
